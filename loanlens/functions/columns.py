@@ -72,7 +72,8 @@ def pct_text(c: str | Column, digits: int = 2) -> Column:
     """Rate as percent text, e.g. 0.12345 -> '12.35%'; null -> ''."""
     pattern = "0." + "0" * digits if digits > 0 else "0"
     x = col(c) * F.lit(100.0)
-    return F.coalesce(F.concat(F.format_number(x, pattern), F.lit("%")), F.lit(""))
+    text = F.call_function("format_number", x, F.lit(pattern))
+    return F.coalesce(F.concat(text, F.lit("%")), F.lit(""))
 
 
 def wmean(value: str | Column, weight: str | Column) -> Column:
