@@ -34,15 +34,16 @@ def bin_by_edges(value: str | Column, edges: list[float]) -> Column:
     return F.when(x.isNotNull(), idx).cast("int")
 
 
-def quantile_edges(df: DataFrame, by: list[str], value: str, n_bins: int) -> DataFrame:
-    """Exact distinct quantile edges at ``i / n_bins``, per group: ``by..., edges``.
+def order_statistics(df: DataFrame, by: list[str], value: str, n_bins: int) -> DataFrame:
+    """Exact quantiles at ``i / n_bins`` for ``i = 0..n_bins``: ``by..., q_index, quantile``.
 
-    Duplicated edges merge, minimum and maximum included, so a constant column
-    has a single edge and one bin.
+    The quantile at ``q`` interpolates linearly at position ``q * (n - 1)`` of
+    the sorted non-null values.
     """
     vals = (df.select(*by, finite(value).alias("_v")).filter(F.col("_v").isNotNull())
             .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    rt = running_totals(vals, by, ["_v"], {"c": F.col("_c")}, descending=False)
+    raw = df.select(finite(value).alias("_v")).filter(F.col("_v").isNotNull())
+    rt = running_totals(vals, by, ["_v"], {"c": F.col("_c")}, descending=False, cut_from=raw)
     n = F.col("c_total")
     first = F.col("c_cum") - F.col("_c")      # rank of the first copy of this value
     last = F.col("c_cum") - F.lit(1)           # rank of the last copy
@@ -62,7 +63,23 @@ def quantile_edges(df: DataFrame, by: list[str], value: str, n_bins: int) -> Dat
         F.max("_rem").alias("_rem"))
     edge = F.when(F.col("_rem") == 0, F.col("_lo")).otherwise(
         F.col("_lo") + (F.col("_rem").cast("double") / F.lit(float(n_bins))) * (F.col("_hi") - F.col("_lo")))
-    return picks.groupBy(*by).agg(F.array_sort(F.collect_set(edge)).alias(EDGES))
+    return picks.select(*by, F.col("_i").alias("q_index"), edge.alias("quantile"))
+
+
+def exact_median(df: DataFrame, by: list[str], value: str, out_col: str = "median") -> DataFrame:
+    """Per group median (mean of the two middle values when the count is even)."""
+    stats = order_statistics(df, by, value, 2)
+    return stats.filter(F.col("q_index") == 1).select(*by, F.col("quantile").alias(out_col))
+
+
+def quantile_edges(df: DataFrame, by: list[str], value: str, n_bins: int) -> DataFrame:
+    """Exact distinct quantile edges at ``i / n_bins``, per group: ``by..., edges``.
+
+    Duplicated edges merge, minimum and maximum included, so a constant column
+    has a single edge and one bin.
+    """
+    stats = order_statistics(df, by, value, n_bins)
+    return stats.groupBy(*by).agg(F.array_sort(F.collect_set("quantile")).alias(EDGES))
 
 
 def approx_quantile_edges(df: DataFrame, by: list[str], value: str, n_bins: int,

@@ -66,15 +66,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[str], sums: dict[str, Column],
-                   descending: bool = False, n_buckets: int = 64) -> DataFrame:
+                   descending: bool = False, n_buckets: int = 64,
+                   cut_from: DataFrame | None = None) -> DataFrame:
     """Append ``<name>_cum`` (inclusive running sum) and ``<name>_total`` per group.
 
     ``order`` columns must be non-null and numeric in their first entry, and
     together unique within a group when row order matters (ties in the whole
-    order key get arbitrary but consistent positions).
+    order key get arbitrary but consistent positions). ``cut_from`` may give
+    the raw rows behind an aggregated ``df``: cutting on them needs one scan
+    and no shuffle, and the buckets only have to be roughly balanced.
     """
     first = order[0]
-    cuts = cut_points(df.select(first), first, n_buckets)
+    source = cut_from if cut_from is not None else df
+    cuts = cut_points(source.select(first), first, n_buckets)
     b = _bucket_expr(F.col(first), cuts)
     if descending:
         b = F.lit(len(cuts)) - b
@@ -118,4 +122,5 @@ def ranked_scores(df: DataFrame, by: list[str], score: str, label: str,
     and the group totals ``tp_total`` (P) and ``fp_total`` (N)."""
     table = score_table(df, by, score, label)
     return running_totals(table, by, [score], {"tp": F.col("pos"), "fp": F.col("neg")},
-                          descending=True, n_buckets=n_buckets)
+                          descending=True, n_buckets=n_buckets,
+                          cut_from=df.filter(F.col(score).isNotNull()))
