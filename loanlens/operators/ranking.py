@@ -155,7 +155,7 @@ def brier(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg((s - y) * (s - y)).alias("brier"))
 
 
-def ks_p_value(d: Column, n1: Column, n2: Column, terms: int = 100) -> Column:
+def ks_p_value(d: Column, n1: Column, n2: Column, terms: int = 40) -> Column:
     """Two-sided p-value of the two-sample KS statistic (limiting distribution).
 
     Uses ``2 * sum_j (-1)^(j-1) exp(-2 j^2 lambda^2)`` with the effective size
@@ -164,9 +164,11 @@ def ks_p_value(d: Column, n1: Column, n2: Column, terms: int = 100) -> Column:
     """
     ne = n1.cast("double") * n2.cast("double") / (n1 + n2).cast("double")
     lam = (F.sqrt(ne) + F.lit(0.12) + F.lit(0.11) / F.sqrt(ne)) * d
-    series = F.lit(0.0)
-    for j in range(1, terms + 1):
-        series = series + F.lit(2.0 * (-1) ** (j - 1)) * F.exp(F.lit(-2.0 * j * j) * lam * lam)
+    lam2 = lam * lam
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0),
+        lambda acc, j: acc + F.when(j % 2 == 1, F.lit(2.0)).otherwise(F.lit(-2.0))
+        * F.exp(F.lit(-2.0) * (j * j).cast("double") * lam2))
     p = F.when(lam < 0.2, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), series)))
     return F.when(d.isNotNull() & (n1 > 0) & (n2 > 0), p)
 

@@ -146,11 +146,13 @@ class CuratedStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed,
-                 n_buckets: int = 64) -> None:
+                 n_buckets: int | None = None) -> None:
         self.spark = spark
         self.root = root
         self.feed = feed
-        self.n_buckets = n_buckets
+        # one bucket per shuffle partition by default: a merge rewrites only
+        # the buckets its rows touch, so more buckets mean smaller rewrites
+        self.n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self.state_path = os.path.join(root, "state")
         self.schema = tables.SCHEMAS[feed.table]
 
@@ -220,7 +222,7 @@ def with_dynamic_overwrite(spark: SparkSession, action) -> None:
 
 
 def run_batch_ingest(spark: SparkSession, base_dir: str, feed: Feed, out_dir: str,
-                     n_buckets: int = 64) -> CuratedStore:
+                     n_buckets: int | None = None) -> CuratedStore:
     """Batch job: read raw files, upsert them into the curated store."""
     store = CuratedStore(spark, out_dir, feed, n_buckets)
     store.merge(tables.read_table(spark, base_dir, feed.table))
