@@ -25,9 +25,7 @@ SIDES = (drift.BASE, drift.CUR)
 
 def applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both cohorts, with NaN and infinite doubles turned into null on entry."""
-    df = tables.read_table(spark, base_dir, "applications").filter(F.col("cohort").isin(*SIDES))
-    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
-    return df.withColumns({c: finite(c) for c in doubles})
+    return clean_periods(tables.read_table(spark, base_dir, "applications"))
 
 
 def monitored_features(df: DataFrame) -> tuple[list[str], list[str]]:
@@ -102,32 +100,21 @@ def psi_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift.psi_by_category(_categorical_long(spark, base_dir))
 
 
-def psi_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PSI of every monitored feature with kind, flag and rank, most drifted first."""
-    df = applications(spark, base_dir)
-    num, cat = monitored_features(df)
-    return drift.psi_report(drift.long_numeric(df, "cohort", num),
-                            drift.long_categorical(df, "cohort", cat) if cat else None)
-
-
-def drift_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each monitored feature's PSI with its traffic-light flag."""
-    return psi_report(spark, base_dir).select("feature", "psi", "flag")
-
-
-def ks_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two-sample KS test of each numeric feature between the cohorts."""
-    return drift.ks_test(_numeric_long(spark, base_dir))
+def clean_periods(df: DataFrame) -> DataFrame:
+    """Both cohorts of an applications frame, NaN and infinite doubles as null."""
+    df = df.filter(F.col("cohort").isin(*SIDES))
+    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
+    return df.withColumns({c: finite(c) for c in doubles})
 
 
-def chi_square_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chi-square homogeneity test of each categorical feature's mix."""
-    return drift.chi_square_test(_categorical_long(spark, base_dir))
+def psi_report_of(apps: DataFrame) -> DataFrame:
+    num, cat = monitored_features(apps)
+    return drift.psi_report(drift.long_numeric(apps, "cohort", num),
+                            drift.long_categorical(apps, "cohort", cat) if cat else None)
 
 
-def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PSI of the model score between the cohorts, on baseline deciles."""
-    long = _numeric_long(spark, base_dir, ["prediction"])
+def score_drift_of(apps: DataFrame) -> DataFrame:
+    long = drift.long_numeric(apps, "cohort", ["prediction"])
     contrib, edges = drift.quantile_psi(long)
     tot = drift.side_totals(long)
     out = (tot.join(drift.total_psi(contrib), "feature", "left")
@@ -137,9 +124,8 @@ def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
                       "psi", drift.flag(F.col("psi")).alias("flag"))
 
 
-def live_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """AUC, Brier score and bad rate on current applications with a known outcome."""
-    cur = applications(spark, base_dir).filter((F.col("cohort") == drift.CUR) & F.col("target").isNotNull())
+def live_performance_of(apps: DataFrame) -> DataFrame:
+    cur = apps.filter((F.col("cohort") == drift.CUR) & F.col("target").isNotNull())
     y, p = F.col("target").cast("double"), F.col("prediction")
     counts = cur.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("target") == 1).alias("n_pos"),
                      F.avg((p - y) * (p - y)).alias("brier"), F.avg(y).alias("bad_rate"))
@@ -147,24 +133,23 @@ def live_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.crossJoin(auc).select("n", "n_pos", "auc", "brier", "bad_rate")
 
 
-def monitoring_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def monitoring_report_of(apps: DataFrame) -> DataFrame:
     """Feature drift, statistical tests, score drift and live performance as one long table."""
     none = F.lit(None).cast("string")
-    psi = drift_flags(spark, base_dir).select(F.lit("psi").alias("section"), "feature",
-                                              F.lit("psi").alias("metric"), F.col("psi").alias("value"), "flag")
-    ks = ks_drift(spark, base_dir).select(
-        F.lit("ks").alias("section"), "feature",
-        F.inline(F.array(F.struct(F.lit("statistic").alias("metric"), F.col("statistic").alias("value")),
-                         F.struct(F.lit("p_value").alias("metric"), F.col("p_value").alias("value")))),
-    ).withColumn("flag", none)
-    chi = chi_square_drift(spark, base_dir).select(
-        F.lit("chi_square").alias("section"), "feature",
-        F.inline(F.array(F.struct(F.lit("statistic").alias("metric"), F.col("statistic").alias("value")),
-                         F.struct(F.lit("p_value").alias("metric"), F.col("p_value").alias("value")))),
-    ).withColumn("flag", none)
-    score = score_drift(spark, base_dir).select(F.lit("score").alias("section"), F.lit("prediction").alias("feature"),
-                                                F.lit("psi").alias("metric"), F.col("psi").alias("value"), "flag")
-    perf = live_performance(spark, base_dir).filter(F.col("n") > 0).select(
+
+    def two(stat: str, p: str):
+        return F.inline(F.array(F.struct(F.lit("statistic").alias("metric"), F.col(stat).alias("value")),
+                                F.struct(F.lit("p_value").alias("metric"), F.col(p).alias("value"))))
+
+    psi = psi_report_of(apps).select(F.lit("psi").alias("section"), "feature", F.lit("psi").alias("metric"),
+                                     F.col("psi").alias("value"), "flag")
+    ks = drift.ks_test(drift.long_numeric(apps, "cohort", NUMERIC)).select(
+        F.lit("ks").alias("section"), "feature", two("statistic", "p_value")).withColumn("flag", none)
+    chi = drift.chi_square_test(drift.long_categorical(apps, "cohort", CATEGORICAL)).select(
+        F.lit("chi_square").alias("section"), "feature", two("statistic", "p_value")).withColumn("flag", none)
+    score = score_drift_of(apps).select(F.lit("score").alias("section"), F.lit("prediction").alias("feature"),
+                                        F.lit("psi").alias("metric"), F.col("psi").alias("value"), "flag")
+    perf = live_performance_of(apps).filter(F.col("n") > 0).select(
         F.lit("performance").alias("section"), F.lit("prediction").alias("feature"),
         F.inline(F.array(F.struct(F.lit("auc").alias("metric"), F.col("auc").alias("value")),
                          F.struct(F.lit("brier").alias("metric"), F.col("brier").alias("value")),
@@ -173,6 +158,41 @@ def monitoring_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return psi.unionByName(ks).unionByName(chi).unionByName(score).unionByName(perf)
 
 
+def psi_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PSI of every monitored feature with kind, flag and rank, most drifted first."""
+    return psi_report_of(applications(spark, base_dir))
+
+
+def drift_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each monitored feature's PSI with its traffic-light flag."""
+    return psi_report(spark, base_dir).select("feature", "psi", "flag")
+
+
+def ks_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-sample KS test of each numeric feature between the cohorts."""
+    return drift.ks_test(_numeric_long(spark, base_dir))
+
+
+def chi_square_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chi-square homogeneity test of each categorical feature's mix."""
+    return drift.chi_square_test(_categorical_long(spark, base_dir))
+
+
+def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PSI of the model score between the cohorts, on baseline deciles."""
+    return score_drift_of(applications(spark, base_dir))
+
+
+def live_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AUC, Brier score and bad rate on current applications with a known outcome."""
+    return live_performance_of(applications(spark, base_dir))
+
+
+def monitoring_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monitoring report over both cohorts of the applications extract."""
+    return monitoring_report_of(applications(spark, base_dir))
+
+
 def run_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_date: str) -> str:
     """Write the cleaned periods and the report for ``run_date`` (a ``run_date`` partition)."""
     write_periods(spark, base_dir, out_dir)

@@ -106,10 +106,9 @@ def latest_versions(df: DataFrame, key: str, version: str = "loaded_at") -> Data
 
 def tag_failed_rule(df: DataFrame, rules: tuple[Rule, ...] | list[Rule]) -> DataFrame:
     """Add ``failed_rule``: the first broken rule's name, or null if valid."""
-    expr = None
+    expr = F.lit(None).cast("string")
     for rule in reversed(list(rules)):
-        expr = F.when(rule.broken, F.lit(rule.name)).otherwise(
-            expr if expr is not None else F.lit(None).cast("string"))
+        expr = F.when(rule.broken, F.lit(rule.name)).otherwise(expr)
     return df.withColumn(RULE_COL, expr)
 
 
@@ -146,7 +145,7 @@ class CuratedStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed,
-                 n_buckets: int | None = None) -> None:
+                 n_buckets: int | None = None, schema=None, bucket_key: str | None = None) -> None:
         self.spark = spark
         self.root = root
         self.feed = feed
@@ -154,10 +153,11 @@ class CuratedStore:
         # the buckets its rows touch, so more buckets mean smaller rewrites
         self.n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self.state_path = os.path.join(root, "state")
-        self.schema = tables.SCHEMAS[feed.table]
+        self.schema = schema if schema is not None else tables.SCHEMAS[feed.table]
+        self.bucket_key = bucket_key or feed.key
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.feed.key)), F.lit(self.n_buckets)).cast("int")
+        return bucket_of(self.bucket_key, self.n_buckets)
 
     def _has_state(self) -> bool:
         jvm = self.spark._jvm
@@ -210,6 +210,11 @@ class CuratedStore:
             .partitionBy(BUCKET_COL).parquet(self.state_path)))
 
 
+def bucket_of(column: str, n_buckets: int) -> Column:
+    """Stable bucket of a key: ``pmod(xxhash64(key), n_buckets)``."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(n_buckets)).cast("int")
+
+
 def with_dynamic_overwrite(spark: SparkSession, action) -> None:
     """Run a write with dynamic partition overwrite, then restore the mode."""
     key = "spark.sql.sources.partitionOverwriteMode"

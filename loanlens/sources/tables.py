@@ -80,8 +80,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same extract read as a stream of arriving files."""
+    """The same extract read as a stream of arriving files.
+
+    The file source watches a pattern rather than one path, so it picks up the
+    extract whether it is a single file or a folder that new files land in.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(table_path(base_dir, name) + "*")
