@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.operators import modeling, ranking
+from loanlens.operators import attributions, modeling, ranking
 from loanlens.operators.modeling import FEATURES, BoostParams, ForestParams
 from loanlens.session import run_dir
 from loanlens.sources import tables
@@ -199,3 +199,90 @@ def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = No
     before = modeling.score(model, complete, FEATURES).select(KEY, F.col("pred_proba").alias("p_before"))
     after = modeling.score(loaded, complete, FEATURES).select(KEY, F.col("pred_proba").alias("p_after"))
     return before.join(after, KEY)
+
+
+def _complete_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    book = tables.read_table(spark, base_dir, "loan_book").withColumn("_l", F.lit(0))
+    return modeling.complete_labelled(book, FEATURES, "_l").drop("_l")
+
+
+def run_tree_attributions(spark: SparkSession, base_dir: str, out_dir: str, kind: str = "forest") -> dict[str, str]:
+    """Fit and save a tree model, then write every complete loan's feature contributions."""
+    candidates = [default_forest_candidates()[0]] if kind == "forest" else default_boosting_candidates()
+    paths = run_tree_model(spark, base_dir, out_dir, kind, candidates)
+    attr = attributions.tree_attributions(spark, _complete_book(spark, base_dir), paths["model"], FEATURES, KEY)
+    attr_path = os.path.join(out_dir, "attributions")
+    attr.write.mode("overwrite").parquet(attr_path)
+    paths["attributions"] = attr_path
+    return paths
+
+
+def tree_attributions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-loan, per-feature tree Shapley contributions of the fitted forest, whole table."""
+    paths = run_tree_attributions(spark, base_dir, out_dir or run_dir(spark, "tree_attributions"))
+    return spark.read.parquet(paths["attributions"])
+
+
+def attribution_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean absolute contribution per feature over all scored loans, ranked."""
+    return attributions.attribution_summary(tree_attributions(spark, base_dir, out_dir))
+
+
+def account_reasons(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int | None = None) -> DataFrame:
+    """Each loan's features ranked by the size of their contribution, with a direction."""
+    return attributions.account_reasons(tree_attributions(spark, base_dir, out_dir), KEY, k)
+
+
+def run_full_evaluation(spark: SparkSession, base_dir: str, out_dir: str, scored: DataFrame | None = None,
+                        score_col: str = "champion_score") -> dict[str, str]:
+    """Stacked evaluation frame, test Brier score, test reliability bins and the
+    segment monthly view, each written as a table."""
+    from loanlens.operators import backtest as bt
+    from loanlens.plans import loan_book_reports as lb
+    book = scored if scored is not None else tables.read_table(spark, base_dir, "loan_book")
+    paths = {}
+    frame = bt.eval_frame(book, "dataset_split", LABEL, score_col, "written_date", id_col=KEY).join(
+        book.select(KEY, "segment"), KEY)
+    paths["frame"] = os.path.join(out_dir, "eval_frame")
+    frame.write.mode("overwrite").parquet(paths["frame"])
+    f = spark.read.parquet(paths["frame"])
+    test = f.filter((F.col("dataset_split") == "test") & F.col("y").isNotNull())
+    paths["brier"] = os.path.join(out_dir, "brier")
+    ranking.brier(test.withColumn("_g", F.lit("test")), ["_g"], "p", "y").withColumnRenamed(
+        "_g", "dataset_split").write.mode("overwrite").parquet(paths["brier"])
+    paths["reliability"] = os.path.join(out_dir, "reliability")
+    lb.reliability_table(test, "p", "y").write.mode("overwrite").parquet(paths["reliability"])
+    paths["segments"] = os.path.join(out_dir, "segments")
+    bt.segment_backtest(f, ["segment"], "month", "y", "p").write.mode("overwrite").parquet(paths["segments"])
+    return paths
+
+
+def full_evaluation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One evaluation run of the deployed score; returns the segment monthly view it wrote."""
+    paths = run_full_evaluation(spark, base_dir, out_dir or run_dir(spark, "full_evaluation"))
+    return spark.read.parquet(paths["segments"])
+
+
+def train_score_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         kind: str = "forest") -> DataFrame:
+    """Split, tune and fit, save, score the whole loan book and write the reports on the new score."""
+    from loanlens.operators import backtest as bt
+    out_dir = out_dir or run_dir(spark, "train_score_evaluate")
+    paths = run_tree_model(spark, base_dir, out_dir, kind)
+    model = PipelineModel.load(paths["model"])
+    book = tables.read_table(spark, base_dir, "loan_book")
+    scored_path = os.path.join(out_dir, "scored_book")
+    modeling.score(model, book, FEATURES).write.mode("overwrite").parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
+    labelled_scored = scored.filter(F.col(LABEL).isNotNull())
+    ranking.brier(labelled_scored, ["dataset_split"], "pred_proba", LABEL).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "brier_score"))
+    from loanlens.plans import loan_book_reports as lb
+    lb.reliability_table(labelled_scored.filter(F.col("dataset_split") == "test"), "pred_proba", LABEL).write.mode(
+        "overwrite").parquet(os.path.join(out_dir, "reliability_bins"))
+    monthly = scored.withColumn("month", F.trunc("written_date", "month"))
+    bt.monthly_backtest(monthly, "month", LABEL, "pred_proba", split="dataset_split").write.mode(
+        "overwrite").parquet(os.path.join(out_dir, "monthly_backtest"))
+    bt.segment_backtest(monthly, ["segment"], "month", LABEL, "pred_proba").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "segment_backtest"))
+    return _hold_out(spark, paths["scored"]).select("fold", "n", "n_pos", "auc", "gini", "ks")
