@@ -286,3 +286,28 @@ def train_score_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None
     bt.segment_backtest(monthly, ["segment"], "month", LABEL, "pred_proba").write.mode("overwrite").parquet(
         os.path.join(out_dir, "segment_backtest"))
     return _hold_out(spark, paths["scored"]).select("fold", "n", "n_pos", "auc", "gini", "ks")
+
+
+def agnostic_attributions(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          background_size: int = 200, seed: int = 42) -> DataFrame:
+    """Exact Shapley contributions of the saved logistic benchmark against a seeded background.
+
+    The background's loan ids are written beside the result; any saved
+    pipeline can be explained the same way with ``attributions.agnostic_attributions``.
+    """
+    out_dir = out_dir or run_dir(spark, "agnostic_attributions")
+    rows = modeling.prepare(labelled(spark, base_dir).filter(F.col("dataset_split") == "train"), LABEL)
+    model = modeling.pipeline(FEATURES, modeling.logistic(rows.count())).fit(rows)
+    model_path = os.path.join(out_dir, "model")
+    model.write().overwrite().save(model_path)
+    loaded = PipelineModel.load(model_path)
+    book = _complete_book(spark, base_dir)
+    bg_path = os.path.join(out_dir, "background")
+    attributions.background_sample(book, KEY, background_size, seed).select(KEY, *FEATURES).write.mode(
+        "overwrite").parquet(bg_path)
+    background = [r.asDict() for r in spark.read.parquet(bg_path).collect()]
+    score = lambda df: modeling.positive_probability(df, "_f")
+    attr = attributions.agnostic_attributions(book, loaded, FEATURES, KEY, background, score)
+    attr_path = os.path.join(out_dir, "attributions")
+    attr.write.mode("overwrite").parquet(attr_path)
+    return spark.read.parquet(attr_path)
