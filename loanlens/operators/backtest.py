@@ -79,16 +79,32 @@ def tolerance_band(df: DataFrame, month: str, y: str, p: str, pct: float = 0.10)
 
 def monthly_backtest(df: DataFrame, month: str, y: str, p: str, split: str | None = None) -> DataFrame:
     """Per month: counts, predicted rate over all rows, actual rate over labelled
-    rows, errors and (with ``split``) the most frequent split, ties alphabetical."""
-    m = monthly_rates(df, [month], y, p)
+    rows, errors and (with ``split``) the most frequent split, ties alphabetical.
+
+    With a split column, one scan feeds a partial aggregate per (month, split)
+    (a few rows per month), from which both the rates and the dominant split
+    are read.
+    """
+    yv, pv = F.col(y).cast("double"), F.col(p).cast("double")
+    keys = [month] if split is None else [month, F.coalesce(F.col(split), F.lit(SPLIT_SENTINEL)).alias("_v")]
+    parts = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_c"), F.count(yv).alias("_ny"), F.sum(yv).alias("_sy"),
+        F.count(pv).alias("_np"), F.sum(pv).alias("_sp"))
+    m = parts.groupBy(month).agg(
+        F.sum("_c").alias("n"), F.sum("_ny").alias("n_labeled"),
+        F.try_divide(F.sum("_sp"), F.sum("_np")).alias("pred_rate"),
+        F.try_divide(F.sum("_sy"), F.sum("_ny")).alias("actual_rate"))
     err = F.col("pred_rate") - F.col("actual_rate")
-    out = m.select(month, "n", F.col("n_labeled").cast("long").alias("n_labeled"),
+    out = m.select(month, F.col("n").cast("long").alias("n"), F.col("n_labeled").cast("long").alias("n_labeled"),
                    F.col("pred_rate").alias("pred_bad_rate"),
                    F.col("actual_rate").alias("actual_bad_rate"),
                    err.alias("error"), F.abs(err).alias("abs_error"), (err * err).alias("sq_error"))
     if split is None:
         return out
-    return out.join(dominant_value(df, [month], split, "dominant_split"), month, "left")
+    w = Window.partitionBy(month).orderBy(F.col("_c").desc(), F.col("_v").asc())
+    best = parts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
+        month, F.when(F.col("_v") != SPLIT_SENTINEL, F.col("_v")).alias("dominant_split"))
+    return out.join(best, month, "left")
 
 
 def dominant_value(df: DataFrame, by: list[str], column: str, out_col: str) -> DataFrame:
