@@ -94,12 +94,16 @@ def loan_month_feed() -> Feed:
     return Feed("loan_months", "record_id", "loaded_at", tuple(loan_month_rules()))
 
 
-def latest_versions(df: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str, version: str = "loaded_at",
+                    partition_by: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
     Rows equal in key and version are copies, so any of them may be kept.
+    ``partition_by`` may add columns that are functions of the key (such as
+    its storage bucket), so that a table already partitioned by them is not
+    shuffled again.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
+    w = Window.partitionBy(*(partition_by or []), key).orderBy(F.col(version).desc())
     return (df.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn"))
 
@@ -112,9 +116,9 @@ def tag_failed_rule(df: DataFrame, rules: tuple[Rule, ...] | list[Rule]) -> Data
     return df.withColumn(RULE_COL, expr)
 
 
-def curate(df: DataFrame, feed: Feed) -> DataFrame:
+def curate(df: DataFrame, feed: Feed, partition_by: list[str] | None = None) -> DataFrame:
     """Latest version per key, tagged with its first broken rule."""
-    return tag_failed_rule(latest_versions(df, feed.key, feed.version), feed.rules)
+    return tag_failed_rule(latest_versions(df, feed.key, feed.version, partition_by), feed.rules)
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
@@ -191,17 +195,14 @@ class CuratedStore:
         cols = [f.name for f in self.schema.fields]
         fresh = batch.select(cols).withColumn(BUCKET_COL, self._bucket())
         if not self._has_state():
-            merged = curate(fresh.drop(BUCKET_COL), self.feed).withColumn(
-                BUCKET_COL, self._bucket())
-            (merged.write.mode("overwrite").partitionBy(BUCKET_COL)
-             .parquet(self.state_path))
+            self._curate_by_bucket(fresh).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(
+                self.state_path)
             return
         touched = fresh.select(BUCKET_COL).distinct()
         live = (self.spark.read.parquet(self.state_path)
                 .join(F.broadcast(touched), BUCKET_COL, "left_semi")
-                .select(cols))
-        merged = curate(live.unionByName(fresh.select(cols)), self.feed).withColumn(
-            BUCKET_COL, self._bucket())
+                .select(cols + [BUCKET_COL]))
+        merged = self._curate_by_bucket(live.unionByName(fresh))
         staging = os.path.join(self.root, "staging", uuid.uuid4().hex)
         merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
         staged = self.spark.read.parquet(staging)
@@ -209,6 +210,11 @@ class CuratedStore:
             staged.select(cols + [RULE_COL, BUCKET_COL]).write.mode("overwrite")
             .partitionBy(BUCKET_COL).parquet(self.state_path)))
 
+    def _curate_by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Latest versions with one shuffle by bucket, which also groups the write by bucket."""
+        clustered = rows.repartition(self.n_buckets, BUCKET_COL)
+        return curate(clustered, self.feed, partition_by=[BUCKET_COL])
+
 
 def bucket_of(column: str, n_buckets: int) -> Column:
     """Stable bucket of a key: ``pmod(xxhash64(key), n_buckets)``."""
