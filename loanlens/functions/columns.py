@@ -81,3 +81,10 @@ def wmean(value: str | Column, weight: str | Column) -> Column:
     v, w = finite(value), finite(weight)
     ok = v.isNotNull() & w.isNotNull()
     return F.try_divide(F.sum(F.when(ok, v * w)), F.sum(F.when(ok, w)))
+
+
+def clean_label(c: str | Column) -> Column:
+    """Category text reduced to its letters and capitalised, so that spelling
+    variants meet: ' online', 'On-line' and 'ONLINE' all become 'Online',
+    'Rewards+' becomes 'Rewards'; null stays null."""
+    return F.initcap(F.regexp_replace(F.lower(F.trim(col(c))), "[^a-z]", ""))

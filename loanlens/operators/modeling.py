@@ -118,11 +118,14 @@ def _subset_strategy(share: float) -> str:
 
 
 def forest(p: ForestParams, seed: int = 42) -> RandomForestClassifier:
-    # an empty weight column means unit weights, so every candidate sets it
+    # an empty weight column means unit weights, so every candidate sets it.
+    # Node-id caching keeps each row's current node beside it, so deep trees
+    # are not re-walked from the root on every level; the cache is
+    # checkpointed to the shared folder every ten levels.
     weight = "class_weight" if p.class_weight == "balanced" else ""
     return RandomForestClassifier(numTrees=p.num_trees, maxDepth=p.max_depth, minInstancesPerNode=p.min_leaf,
                                   seed=seed, featuresCol="features", labelCol="label", maxMemoryInMB=1024,
-                                  weightCol=weight)
+                                  cacheNodeIds=True, checkpointInterval=10, weightCol=weight)
 
 
 def boosted(p: BoostParams, seed: int = 42) -> GBTClassifier:

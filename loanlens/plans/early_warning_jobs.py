@@ -15,7 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import clean_label
 from loanlens.operators import early_warning as ew
+from loanlens.operators import vintage
 from loanlens.operators.rolling import RollingSpec, add_lag, add_rolling_features
 from loanlens.session import run_dir
 from loanlens.sources import ingest, tables
@@ -233,3 +235,29 @@ def ews_fixed_term(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """The instalment-loan early-warning job; returns the monthly monitor it wrote."""
     paths = run_ews_fixed_term(spark, base_dir, out_dir or run_dir(spark, "ews_fixed_term"))
     return spark.read.parquet(paths["monitor"])
+
+
+# ---------------------------------------------------------------------------
+# Portfolio delinquency views.
+
+
+def roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-to-month DPD roll-rate matrix of cards per product.
+
+    Built from the curated statements (latest valid version of each), with
+    the servicer's bucket and product spelling variants merged; a missing
+    card-month breaks the chain rather than joining non-adjacent months.
+    """
+    statements = ingest.ingest_frame(spark, base_dir, ingest.statement_feed()).withColumn(
+        "product", clean_label("product"))
+    return vintage.roll_rates(statements, entity="card_id", date_col="statement_date",
+                              bucket_col="dpd_bucket", group_cols=["product"], tie_break=["statement_id"])
+
+
+def vintage_curves(spark: SparkSession, base_dir: str, default_dpd: int = 90) -> DataFrame:
+    """Cumulative default rate of instalment loans by first month on the panel
+    and months on book, a loan counting as defaulted from its first month at
+    ``default_dpd`` days past due or worse (curated loan months)."""
+    months = ingest.ingest_frame(spark, base_dir, ingest.loan_month_feed())
+    return vintage.vintage_curves(months, entity="loan_id", date_col="as_of_date",
+                                  defaulted=F.col("dpd_bucket") >= default_dpd)

@@ -35,6 +35,8 @@ ORACLE_JOBS = {
     "dpd_ladder": jobs.dpd_ladder,
     "ews_revolving": jobs.ews_revolving,
     "ews_fixed_term": jobs.ews_fixed_term,
+    "roll_rates": jobs.roll_rates,
+    "vintage_curves": jobs.vintage_curves,
 }
 
 
@@ -43,7 +45,8 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_matches(ORACLE_JOBS[name](spark, sf001), sql.load(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["revolving_alert_flags", "dpd_ladder", "ews_fixed_term"])
+@pytest.mark.parametrize("name", ["revolving_alert_flags", "dpd_ladder", "ews_fixed_term", "roll_rates",
+                                  "vintage_curves"])
 def test_odd_tables(spark, odd, name):
     assert_matches(ORACLE_JOBS[name](spark, odd), sql.load(name), odd)
 
@@ -124,3 +127,64 @@ def test_rolling_plan_has_one_shuffle_per_window_key(spark, sf001):
     plan = jobs.revolving_alert_flags(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(card_id") <= 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def _brute_roll_rates(rows):
+    """Roll counts straight from the definition: adjacent months of one card."""
+    from collections import Counter
+    by_card = {}
+    for card, d, sid, bucket, product in rows:
+        by_card.setdefault(card, []).append((d, sid, bucket, product))
+    counts = Counter()
+    for hist in by_card.values():
+        hist.sort()
+        for (d0, _, b0, _), (d1, _, b1, p1) in zip(hist, hist[1:]):
+            if (d1.year * 12 + d1.month) - (d0.year * 12 + d0.month) == 1:
+                counts[(p1, b0, b1)] += 1
+    out = {}
+    for (p, f, t), n in counts.items():
+        n_from = sum(v for (pp, ff, _), v in counts.items() if pp == p and ff == f)
+        out[(p, f, t)] = (n, n_from, n / n_from)
+    return out
+
+
+def test_roll_rates_against_brute_force(spark):
+    from loanlens.functions.columns import clean_label
+    from loanlens.operators import vintage
+    m = lambda y, mo: dt.date(y, mo, 28)
+    rows = [
+        (1, m(2024, 1), 10, 0, "Classic"), (1, m(2024, 2), 11, 30, " classic"), (1, m(2024, 3), 12, 60, "CLASSIC"),
+        (1, m(2024, 5), 13, 0, "Classic"),  # gap: April missing, so no 60 -> 0 roll
+        (1, m(2024, 6), 14, 0, "Classic"),
+        (2, m(2024, 1), 20, 0, "Rewards+"), (2, m(2024, 2), 21, 0, "rewards"), (2, m(2024, 3), 22, 30, None),
+        (3, m(2024, 2), 30, 90, "Premium"),  # a single statement rolls nowhere
+        (4, m(2023, 12), 40, 30, "Premium"), (4, m(2024, 1), 41, 90, "Premium"), (4, m(2024, 2), 42, 90, "Premium"),
+    ]
+    df = spark.createDataFrame(rows, "card long, d date, sid long, bucket int, product string")
+    out = vintage.roll_rates(df.withColumn("product", clean_label("product")), entity="card", date_col="d",
+                             bucket_col="bucket", group_cols=["product"], tie_break=["sid"])
+    got = {(r.product, r.from_bucket, r.to_bucket): (r.n, r.n_from, r.share) for r in out.collect()}
+    clean = [(c, d, s, b, None if p is None else "".join(ch for ch in p.lower() if ch.isalpha()).capitalize())
+             for c, d, s, b, p in rows]
+    assert got == _brute_roll_rates(clean)
+    assert got[("Classic", 0, 30)] == (1, 2, 0.5) and ("Classic", 60, 0) not in got
+
+
+def test_vintage_curves_against_brute_force(spark):
+    from loanlens.operators import vintage
+    m = lambda y, mo: dt.date(y, mo, 28)
+    rows = [
+        (1, m(2024, 1), 0), (1, m(2024, 2), 30), (1, m(2024, 3), 90), (1, m(2024, 4), 90),
+        (2, m(2024, 1), 0), (2, m(2024, 3), 0),  # a gap, never defaults
+        (3, m(2024, 2), 90),  # defaults in its first month
+        (4, m(2024, 2), 0), (4, m(2024, 4), 60),
+    ]
+    df = spark.createDataFrame(rows, "loan long, d date, dpd int")
+    out = vintage.vintage_curves(df, entity="loan", date_col="d", defaulted=F.col("dpd") >= 90)
+    got = {(r.vintage_month, r.months_on_book): (r.n_loans, r.new_defaults, r.cum_defaults, r.cum_default_rate)
+           for r in out.collect()}
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert got == {
+        (jan, 0): (2, 0, 0, 0.0), (jan, 1): (2, 0, 0, 0.0), (jan, 2): (2, 1, 1, 0.5), (jan, 3): (2, 0, 1, 0.5),
+        (feb, 0): (2, 1, 1, 0.5), (feb, 1): (2, 0, 1, 0.5), (feb, 2): (2, 0, 1, 0.5),
+    }
