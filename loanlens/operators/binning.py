@@ -145,8 +145,7 @@ def bins_table(edges: DataFrame, by: list[str]) -> DataFrame:
 def with_bins(df: DataFrame, edges: DataFrame, by: list[str], value: str, out_col: str = "bin",
               outside: str = "clamp") -> DataFrame:
     """Attach each row's bin using per-group edges (one small row per group)."""
-    small = F.broadcast(edges) if not by else edges
-    joined = join_null_safe(df, small, by, "left") if by else df.crossJoin(small)
+    joined = join_null_safe(df, edges, by, "left")
     return joined.withColumn(out_col, bin_index(finite(value), EDGES, outside)).drop(EDGES)
 
 

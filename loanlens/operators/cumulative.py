@@ -48,14 +48,30 @@ def cut_points(df: DataFrame, column: str, n_buckets: int, rel_error: float = 0.
     return sorted({float(c) for c in cuts if c is not None})
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row table (such as a global aggregate) to
+    every row of ``df``.
+
+    The row is computed once as a scalar subquery and its value is inlined
+    into the projection, so nothing is joined or shuffled; a table with more
+    than one row is an error, and an empty one gives nulls.
+    """
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_row")).scalar()
+    return df.select("*", packed.alias("_row")).select(
+        *[F.col(c) for c in df.columns], *[F.col("_row").getField(c).alias(c) for c in one_row.columns])
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null as a value; the right side's keys are dropped.
 
+    Without keys the right side must be a single row, which is attached to
+    every left row (``attach_row``).
+
     The right side's keys are renamed first, so the join stays unambiguous
     when both sides descend from the same plan.
     """
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, F.lit(True), how)
+        return attach_row(left, right)
     renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c)
                              for c in right.columns])
     cond = None

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import clip, finite
 from loanlens.operators import ranking
-from loanlens.operators.cumulative import running_totals
+from loanlens.operators.cumulative import attach_row, running_totals
 
 FEATURES = ["bureau_score", "dti", "income", "revolving_util", "age_months", "inquiries_6m",
             "delinquencies_24m"]
@@ -71,7 +71,7 @@ def balanced_weights(df: DataFrame, label: str, out_col: str = "class_weight") -
     """Weight ``n / (2 * n_class)`` per row, computed from one small aggregate."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
     total = df.agg(F.count(F.lit(1)).alias("_n"))
-    w = counts.crossJoin(total).select(label, (F.col("_n") / (F.lit(2.0) * F.col("_nc"))).alias(out_col))
+    w = attach_row(counts, total).select(label, (F.col("_n") / (F.lit(2.0) * F.col("_nc"))).alias(out_col))
     return df.join(F.broadcast(w), label, "left")
 
 

@@ -143,7 +143,7 @@ def top_fraction_lift(df: DataFrame, by: list[str], score: str, label: str, id_c
         F.col(score).cast("double").alias("threshold"), base_rate.alias("base_rate"),
         F.when(base_rate > 0, precision / base_rate).alias("lift_vs_base_rate"),
         n.cast("long").alias("n"), P().cast("long").alias("n_pos"))
-    res = join_null_safe(res, summary, by, "left") if by else res.crossJoin(summary)
+    res = join_null_safe(res, summary, by, "left")
     return res.select(*by, "top_frac", "top_pct", "k", "precision_at_top", "recall_at_top",
                       "threshold", "base_rate", "lift_vs_base_rate", "pr_auc", "n", "n_pos")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import finite, is_nonfinite
 from loanlens.operators import drift, ranking
+from loanlens.operators.cumulative import attach_row
 from loanlens.session import run_dir
 from loanlens.sources import tables
 
@@ -130,7 +131,7 @@ def live_performance_of(apps: DataFrame) -> DataFrame:
     counts = cur.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("target") == 1).alias("n_pos"),
                      F.avg((p - y) * (p - y)).alias("brier"), F.avg(y).alias("bad_rate"))
     auc = ranking.ranking_summary(cur, [], "prediction", "target").select("auc")
-    return counts.crossJoin(auc).select("n", "n_pos", "auc", "brier", "bad_rate")
+    return attach_row(counts, auc).select("n", "n_pos", "auc", "brier", "bad_rate")
 
 
 def monitoring_report_of(apps: DataFrame) -> DataFrame:

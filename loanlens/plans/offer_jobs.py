@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import binning, calibration, ranking
+from loanlens.operators.cumulative import attach_row
 from loanlens.session import run_dir
 from loanlens.sources import tables
 
@@ -92,7 +93,7 @@ def auc_by_bin(spark: SparkSession, base_dir: str, n_bins: int = 10) -> DataFram
                        "event_rate", "auc", "gini"))
     overall = ranking.ranking_summary(lab.withColumn("_g", F.lit(1)), ["_g"], "p_hat", "take_up")
     rate = lab.agg(F.count(F.lit(1)).alias("count"), F.avg(F.col("take_up").cast("double")).alias("event_rate"))
-    glob = rate.crossJoin(overall.select("auc", "gini")).select(
+    glob = attach_row(rate, overall.select("auc", "gini")).select(
         F.lit("GLOBAL").alias("bin"), F.lit(None).cast("double").alias("lower"),
         F.lit(None).cast("double").alias("upper"), "count", "event_rate", "auc", "gini")
     return per_bin.unionByName(glob)
