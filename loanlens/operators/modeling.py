@@ -156,7 +156,7 @@ def prepare(df: DataFrame, label: str) -> DataFrame:
 
 
 def cross_validate(train: DataFrame, features: list[str], make, candidates: list, fold_col: str = "cv_fold",
-                   k: int = 3, parallelism: int = 4) -> list[tuple[object, float, float]]:
+                   k: int = 3, parallelism: int = 8) -> list[tuple[object, float, float]]:
     """Mean and deviation of fold AUC for each candidate, each fold scored by a
     model fitted on the other folds."""
     est = make(candidates[0])

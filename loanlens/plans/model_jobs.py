@@ -1,12 +1,16 @@
 """Default-model jobs on the loan book: split, tune, fit, save, score and evaluate.
 
-Searches default to a bounded candidate set so that one run stays within a
-batch window; the full grids are available as parameters
-(``modeling.forest_grid()``, ``modeling.boosting_grid()``).
+Tuning runs once per data and search: ``tuned_model`` keeps the tuned
+model, its search table, hold-out scores and importances in a model
+registry under the shared folder, keyed by a content fingerprint of the
+modelling columns. The first job on a loan book trains; later jobs on the
+same rows (scoring, importances, attributions) load the saved model, the
+way a scoring job loads a deployed model.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import attributions, modeling, ranking
 from loanlens.operators.modeling import FEATURES, BoostParams, ForestParams
-from loanlens.session import run_dir
+from loanlens.session import run_dir, shared_dir
 from loanlens.sources import tables
 
 LABEL = "bad_flag"
@@ -66,13 +70,33 @@ def _split_with_folds(spark: SparkSession, base_dir: str, seed: int) -> DataFram
     return modeling.prepare(both, LABEL)
 
 
-def default_forest_candidates() -> list[ForestParams]:
-    """A bounded slice of the forest grid: 200 trees of depth 5, both weightings."""
-    return [c for c in modeling.forest_grid() if c.num_trees == 200 and c.max_depth == 5 and c.min_leaf == 1]
+def forest_candidates(search: str = "grid", seed: int = 42, n_draws: int = 10) -> list[ForestParams]:
+    """The forest grid (36 candidates), or ``n_draws`` seeded draws from it."""
+    grid = modeling.forest_grid()
+    return grid if search == "grid" else modeling.draw(grid, n_draws, seed)
 
 
-def default_boosting_candidates() -> list[BoostParams]:
-    return [BoostParams(100, 3, 0.1, 1.0, 1.0)]
+def boosting_candidates(search: str = "single", seed: int = 42, n_draws: int = 10) -> list[BoostParams]:
+    """The boosting grid (162 candidates), ``n_draws`` seeded draws from it, or
+    (``"single"``) one mid-grid candidate: 100 rounds of depth 3 at rate 0.1."""
+    if search == "single":
+        return [BoostParams(100, 3, 0.1, 1.0, 1.0)]
+    grid = modeling.boosting_grid()
+    return grid if search == "grid" else modeling.draw(grid, n_draws, seed)
+
+
+# Every forest candidate is cross-validated by default. One boosted fit is
+# hundreds of small Spark jobs (one per level and round), so boosting fits a
+# single candidate unless a search is asked for.
+DEFAULT_SEARCH = {"forest": "grid", "boosted": "single"}
+
+
+def _candidates(kind: str, search: str, seed: int) -> list:
+    return forest_candidates(search, seed) if kind == "forest" else boosting_candidates(search, seed)
+
+
+def _tree_paths(root: str) -> dict[str, str]:
+    return {name: os.path.join(root, name) for name in ("model", "spec", "search", "scored", "importance")}
 
 
 def run_tree_model(spark: SparkSession, base_dir: str, out_dir: str, kind: str = "forest",
@@ -82,12 +106,8 @@ def run_tree_model(spark: SparkSession, base_dir: str, out_dir: str, kind: str =
     data = _split_with_folds(spark, base_dir, seed).persist()
     try:
         train = data.filter(F.col("fold") == "train")
-        if kind == "forest":
-            candidates = candidates or default_forest_candidates()
-            make = lambda c: modeling.forest(c, seed)
-        else:
-            candidates = candidates or default_boosting_candidates()
-            make = lambda c: modeling.boosted(c, seed)
+        candidates = candidates or _candidates(kind, DEFAULT_SEARCH[kind], seed)
+        make = (lambda c: modeling.forest(c, seed)) if kind == "forest" else (lambda c: modeling.boosted(c, seed))
         results = modeling.cross_validate(train, FEATURES, make, candidates) if len(candidates) > 1 else [
             (candidates[0], float("nan"), float("nan"))]
         best = max(results, key=lambda r: (r[1] if r[1] == r[1] else -1.0))[0]
@@ -107,8 +127,49 @@ def run_tree_model(spark: SparkSession, base_dir: str, out_dir: str, kind: str =
                 os.path.join(out_dir, "importance"))
     finally:
         data.unpersist()
-    return {"model": model_path, "scored": scored_path, "search": os.path.join(out_dir, "search"),
-            "importance": os.path.join(out_dir, "importance")}
+    return _tree_paths(out_dir)
+
+
+def _content_fingerprint(df: DataFrame) -> str:
+    """Row count and an order-free sum of row hashes: one aggregate over the table."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
+
+
+def _is_complete(spark: SparkSession, root: str) -> bool:
+    try:
+        return spark.read.schema("tag string").json(os.path.join(root, "_complete")).count() > 0
+    except Exception:
+        return False
+
+
+def tuned_model(spark: SparkSession, base_dir: str, kind: str = "forest", search: str | None = None,
+                seed: int = 42) -> dict[str, str]:
+    """Paths of the tuned ``kind`` model of the labelled loans, training it on first use.
+
+    The registry folder is ``<shared>/models/<kind>-<search>-<tag>``, where
+    the tag hashes the kind, the candidates, the seed and the content
+    fingerprint of the modelling columns; a ``_complete`` marker is written
+    last, so a run that died half-way is redone, never half-read.
+    """
+    search = search or DEFAULT_SEARCH[kind]
+    candidates = _candidates(kind, search, seed)
+    rows = labelled(spark, base_dir).select(KEY, LABEL, *FEATURES)
+    tag = hashlib.sha1(json.dumps([kind, seed, [c.__dict__ for c in candidates],
+                                   _content_fingerprint(rows)]).encode()).hexdigest()[:16]
+    root = os.path.join(shared_dir(spark), "models", f"{kind}-{search}-{tag}")
+    if not _is_complete(spark, root):
+        run_tree_model(spark, base_dir, root, kind, candidates, seed)
+        spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").json(os.path.join(root, "_complete"))
+    return _tree_paths(root)
+
+
+def _tuned_or_fresh(spark: SparkSession, base_dir: str, kind: str, search: str | None,
+                    out_dir: str | None) -> dict[str, str]:
+    if out_dir is None:
+        return tuned_model(spark, base_dir, kind, search)
+    return run_tree_model(spark, base_dir, out_dir, kind, _candidates(kind, search or DEFAULT_SEARCH[kind], 42))
 
 
 def _hold_out(spark: SparkSession, scored_path: str) -> DataFrame:
@@ -116,58 +177,54 @@ def _hold_out(spark: SparkSession, scored_path: str) -> DataFrame:
     return modeling.hold_out_metrics(s, "fold", "pred_prob", LABEL)
 
 
-def random_forest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tuned random forest: hold-out metrics per fold (the model and scores are written)."""
-    paths = run_tree_model(spark, base_dir, out_dir or run_dir(spark, "random_forest"), "forest")
+def random_forest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  search: str | None = None) -> DataFrame:
+    """Random forest tuned over the whole grid by 3-fold AUC and refitted on the
+    train fold: hold-out metrics per fold (model, scores, importances and the
+    search are written)."""
+    paths = _tuned_or_fresh(spark, base_dir, "forest", search, out_dir)
     return _hold_out(spark, paths["scored"])
 
 
-def boosted_trees(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gradient-boosted trees with logistic loss: hold-out metrics per fold."""
-    paths = run_tree_model(spark, base_dir, out_dir or run_dir(spark, "boosted_trees"), "boosted")
+def boosted_trees(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  search: str | None = None) -> DataFrame:
+    """Gradient-boosted trees with logistic loss: hold-out metrics per fold.
+
+    ``search`` is ``"single"`` (default), ``"random"`` (ten seeded draws) or
+    ``"grid"`` (all 162 candidates), each chosen by 3-fold AUC."""
+    paths = _tuned_or_fresh(spark, base_dir, "boosted", search, out_dir)
     return _hold_out(spark, paths["scored"])
 
 
-def feature_importance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Impurity importance of each feature in the fitted forest, top 20."""
-    paths = run_tree_model(spark, base_dir, out_dir or run_dir(spark, "feature_importance"), "forest",
-                           [default_forest_candidates()[0]])
-    return spark.read.parquet(paths["importance"])
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the tuned forest, top 20."""
+    return spark.read.parquet(tuned_model(spark, base_dir, "forest")["importance"])
 
 
-def search_table(spark: SparkSession, base_dir: str, candidates: list[ForestParams], seed: int = 42) -> DataFrame:
-    """Cross-validated AUC of each forest candidate on the train fold, best first."""
-    data = _split_with_folds(spark, base_dir, seed).filter(F.col("fold") == "train").persist()
-    try:
-        results = modeling.cross_validate(data, FEATURES, lambda c: modeling.forest(c, seed), candidates)
-    finally:
-        data.unpersist()
-    rows = [(c.num_trees, c.max_depth, c.min_leaf, c.class_weight, float(m), float(s)) for c, m, s in results]
-    df = spark.createDataFrame(rows, "num_trees int, max_depth int, min_leaf int, class_weight string, "
-                                     "mean_auc double, std_auc double")
+def _search_table(spark: SparkSession, search_path: str) -> DataFrame:
+    params = F.from_json("params", "num_trees int, max_depth int, min_leaf int, class_weight string")
+    df = spark.read.parquet(search_path).select(params.alias("p"), "mean_auc", "std_auc").select("p.*", "mean_auc",
+                                                                                               "std_auc")
     return df.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_auc").desc())))
 
 
 def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cross-validated AUC of all 36 forest candidates."""
-    return search_table(spark, base_dir, modeling.forest_grid())
-
+    """Cross-validated AUC of all 36 forest candidates, best first; the best is
+    refitted on the whole train fold and saved in the model registry."""
+    return _search_table(spark, tuned_model(spark, base_dir, "forest", "grid")["search"])
 
-def random_search(spark: SparkSession, base_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
-    """Cross-validated AUC of ``n`` seeded draws from the forest grid."""
-    return search_table(spark, base_dir, modeling.draw(modeling.forest_grid(), n, seed))
 
-
-def _fit_and_save_forest(spark: SparkSession, base_dir: str, out_dir: str) -> str:
-    paths = run_tree_model(spark, base_dir, out_dir, "forest", [default_forest_candidates()[0]])
-    return paths["model"]
+def random_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated AUC of ten seeded draws from the forest grid, best first;
+    the best is refitted and saved like the grid search's."""
+    return _search_table(spark, tuned_model(spark, base_dir, "forest", "random")["search"])
 
 
 def batch_score(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                 threshold: float | None = 0.5) -> DataFrame:
-    """Score the whole loan book with a saved model loaded from storage."""
+    """Score the whole loan book with the saved tuned forest, loaded from storage."""
     out_dir = out_dir or run_dir(spark, "batch_score")
-    model = PipelineModel.load(_fit_and_save_forest(spark, base_dir, out_dir))
+    model = PipelineModel.load(tuned_model(spark, base_dir, "forest")["model"])
     book = tables.read_table(spark, base_dir, "loan_book")
     scored = modeling.score(model, book, FEATURES, threshold)
     path = os.path.join(out_dir, "scored_book")
@@ -177,8 +234,7 @@ def batch_score(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 def score_fallbacks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One probability per row from whatever output the model offers, and its kind."""
-    out_dir = out_dir or run_dir(spark, "score_fallbacks")
-    model = PipelineModel.load(_fit_and_save_forest(spark, base_dir, out_dir))
+    model = PipelineModel.load(tuned_model(spark, base_dir, "forest")["model"])
     book = modeling.complete_labelled(tables.read_table(spark, base_dir, "loan_book").withColumn("_l", F.lit(0)),
                                       FEATURES, "_l")
     out = modeling.positive_probability(model.transform(book), "p")
@@ -186,11 +242,13 @@ def score_fallbacks(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score with the fitted model in memory and with the same model loaded back."""
+    """Refit the tuned forest's best candidate, score with it in memory and with
+    the same model saved and loaded back."""
     out_dir = out_dir or run_dir(spark, "model_roundtrip")
+    spec = spark.read.json(tuned_model(spark, base_dir, "forest")["spec"]).first()["spec"]
+    best = ForestParams(**json.loads(spec)["best"])
     data = _split_with_folds(spark, base_dir, 42)
-    model = modeling.pipeline(FEATURES, modeling.forest(default_forest_candidates()[0])).fit(
-        data.filter(F.col("fold") == "train"))
+    model = modeling.pipeline(FEATURES, modeling.forest(best)).fit(data.filter(F.col("fold") == "train"))
     path = os.path.join(out_dir, "model")
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
@@ -207,9 +265,8 @@ def _complete_book(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_tree_attributions(spark: SparkSession, base_dir: str, out_dir: str, kind: str = "forest") -> dict[str, str]:
-    """Fit and save a tree model, then write every complete loan's feature contributions."""
-    candidates = [default_forest_candidates()[0]] if kind == "forest" else default_boosting_candidates()
-    paths = run_tree_model(spark, base_dir, out_dir, kind, candidates)
+    """Write every complete loan's feature contributions to the tuned tree model's score."""
+    paths = dict(tuned_model(spark, base_dir, kind))
     attr = attributions.tree_attributions(spark, _complete_book(spark, base_dir), paths["model"], FEATURES, KEY)
     attr_path = os.path.join(out_dir, "attributions")
     attr.write.mode("overwrite").parquet(attr_path)
@@ -264,11 +321,15 @@ def full_evaluation(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def train_score_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         kind: str = "forest") -> DataFrame:
-    """Split, tune and fit, save, score the whole loan book and write the reports on the new score."""
+                         kind: str = "forest", search: str | None = None) -> DataFrame:
+    """Split, tune and fit, save, score the whole loan book and write the reports on the new score.
+
+    The model, its best parameters and the search table are in the model
+    registry (``tuned_model``); the scored book and reports go to ``out_dir``.
+    """
     from loanlens.operators import backtest as bt
     out_dir = out_dir or run_dir(spark, "train_score_evaluate")
-    paths = run_tree_model(spark, base_dir, out_dir, kind)
+    paths = tuned_model(spark, base_dir, kind, search)
     model = PipelineModel.load(paths["model"])
     book = tables.read_table(spark, base_dir, "loan_book")
     scored_path = os.path.join(out_dir, "scored_book")
