@@ -9,11 +9,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "loanlens") -> SparkSession:
-    """A session with the settings the jobs expect (AQE on, UTC, no UI)."""
+                  app_name: str = "loanlens", driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs expect (AQE on, UTC, no UI).
+
+    ``driver_memory`` applies when this call starts the JVM; model searches
+    hold several fitted forests in the driver at once.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
