@@ -195,10 +195,14 @@ def monitoring_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_date: str) -> str:
-    """Write the cleaned periods and the report for ``run_date`` (a ``run_date`` partition)."""
-    write_periods(spark, base_dir, out_dir)
+    """Write the cleaned periods and the report for ``run_date`` (a ``run_date`` partition).
+
+    The report is built from the written periods, so the raw extract is read
+    and cleaned once and every section reads the compact cleaned table.
+    """
+    periods = spark.read.parquet(write_periods(spark, base_dir, out_dir))
     path = os.path.join(out_dir, "report")
-    report = monitoring_report(spark, base_dir).withColumn("run_date", F.lit(run_date).cast("date"))
+    report = monitoring_report_of(periods).withColumn("run_date", F.lit(run_date).cast("date"))
     report.write.mode("overwrite").partitionBy("run_date").parquet(path)
     return path
 

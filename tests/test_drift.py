@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import drift
 from loanlens.plans import monitoring_jobs as mj
 from loanlens.plans import sql
-from tests.conftest import close
+from tests.conftest import close, rows_of
 from tests.oracle import assert_matches
 
 ORACLE_JOBS = {
@@ -79,3 +81,12 @@ def test_report_ranks_every_feature(spark, sf001):
     rep = mj.psi_report(spark, sf001).collect()
     assert sorted(r.rank for r in rep) == list(range(1, len(rep) + 1))
     assert {r.feature for r in rep} == set(mj.NUMERIC + mj.CATEGORICAL)
+
+
+def test_monitoring_run_from_written_periods_equals_the_report(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = rows_of(mj.monitoring_job(spark, sf001, out))
+    direct = rows_of(mj.monitoring_report(spark, sf001))
+    assert len(written) == len(direct)
+    for w, d in zip(written, direct):
+        assert w[:3] == d[:3] and w[4] == d[4] and close(w[3], d[3])
