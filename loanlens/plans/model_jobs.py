@@ -103,7 +103,11 @@ def run_tree_model(spark: SparkSession, base_dir: str, out_dir: str, kind: str =
                    candidates: list | None = None, seed: int = 42) -> dict[str, str]:
     """Split, cross-validate the candidates on the train fold, refit the best,
     save it, score every labelled row and write metrics, importances and the search."""
-    data = _split_with_folds(spark, base_dir, seed).persist()
+    # the split is written once and read back, so the many fits read a table
+    # (a lost cached block is rebuilt from it, not from the raw extract)
+    prepared = os.path.join(out_dir, "prepared")
+    _split_with_folds(spark, base_dir, seed).write.mode("overwrite").parquet(prepared)
+    data = spark.read.parquet(prepared).persist()
     try:
         train = data.filter(F.col("fold") == "train")
         candidates = candidates or _candidates(kind, DEFAULT_SEARCH[kind], seed)
