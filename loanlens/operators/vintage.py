@@ -51,28 +51,33 @@ def vintage_curves(panel: DataFrame, *, entity: str, date_col: str, defaulted: C
     first month where ``defaulted`` holds. For each vintage the curve runs
     from month 0 to the panel's last month, so a vintage's later points use
     the same denominator (every entity of the vintage) as its early ones.
-    Output: ``vintage_month``, ``months_on_book``, ``n_loans``,
-    ``new_defaults``, ``cum_defaults`` and ``cum_default_rate``.
+    Entities already present in the panel's first month may have started
+    earlier, so that vintage is flagged ``left_censored`` (its months on book
+    count from the panel's start). Output: ``vintage_month``,
+    ``left_censored``, ``months_on_book``, ``n_loans``, ``new_defaults``,
+    ``cum_defaults`` and ``cum_default_rate``.
     """
     per_entity = panel.groupBy(entity).agg(
         F.trunc(F.min(date_col), "month").alias("vintage_month"),
         F.trunc(F.max(date_col), "month").alias("_last_month"),
         F.trunc(F.min(F.when(defaulted, F.col(date_col))), "month").alias("_default_month"))
     mob = F.months_between(F.col("_default_month"), F.col("vintage_month")).cast("int")
-    # one row per vintage; the panel's last month is a max over this small table
+    # one row per vintage; the panel's first and last months come from this small table
+    whole = Window.partitionBy()
     sizes = per_entity.groupBy("vintage_month").agg(
-        F.count(F.lit(1)).alias("n_loans"), F.max("_last_month").alias("_last_month")).withColumn(
-        "_last_month", F.max("_last_month").over(Window.partitionBy()))
+        F.count(F.lit(1)).alias("n_loans"), F.max("_last_month").alias("_last_month")).withColumns({
+            "_last_month": F.max("_last_month").over(whole),
+            "left_censored": F.col("vintage_month") == F.min("vintage_month").over(whole)})
     defaults = (per_entity.filter(F.col("_default_month").isNotNull())
                 .groupBy("vintage_month", mob.alias("months_on_book"))
                 .agg(F.count(F.lit(1)).alias("new_defaults")))
     grid = sizes.select(
-        "vintage_month", "n_loans",
+        "vintage_month", "left_censored", "n_loans",
         F.explode(F.sequence(F.lit(0), F.months_between("_last_month", "vintage_month").cast("int")))
         .alias("months_on_book"))
     curve = grid.join(defaults, ["vintage_month", "months_on_book"], "left").fillna(0, ["new_defaults"])
     w = Window.partitionBy("vintage_month").orderBy("months_on_book").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return curve.withColumn("cum_defaults", F.sum("new_defaults").over(w)).select(
-        "vintage_month", "months_on_book", "n_loans", "new_defaults", "cum_defaults",
+        "vintage_month", "left_censored", "months_on_book", "n_loans", "new_defaults", "cum_defaults",
         (F.col("cum_defaults") / F.col("n_loans")).alias("cum_default_rate"))

@@ -181,8 +181,10 @@ def test_vintage_curves_against_brute_force(spark):
     ]
     df = spark.createDataFrame(rows, "loan long, d date, dpd int")
     out = vintage.vintage_curves(df, entity="loan", date_col="d", defaulted=F.col("dpd") >= 90)
+    rows = out.collect()
     got = {(r.vintage_month, r.months_on_book): (r.n_loans, r.new_defaults, r.cum_defaults, r.cum_default_rate)
-           for r in out.collect()}
+           for r in rows}
+    assert {r.vintage_month for r in rows if r.left_censored} == {dt.date(2024, 1, 1)}
     jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     assert got == {
         (jan, 0): (2, 0, 0, 0.0), (jan, 1): (2, 0, 0, 0.0), (jan, 2): (2, 1, 1, 0.5), (jan, 3): (2, 0, 1, 0.5),
