@@ -34,14 +34,17 @@ def bin_by_edges(value: str | Column, edges: list[float]) -> Column:
     return F.when(x.isNotNull(), idx).cast("int")
 
 
-def order_statistics(df: DataFrame, by: list[str], value: str, n_bins: int) -> DataFrame:
+def order_statistics(df: DataFrame, by: list[str], value: str, n_bins: int,
+                     weight: str | None = None) -> DataFrame:
     """Exact quantiles at ``i / n_bins`` for ``i = 0..n_bins``: ``by..., q_index, quantile``.
 
     The quantile at ``q`` interpolates linearly at position ``q * (n - 1)`` of
-    the sorted non-null values.
+    the sorted non-null values. With ``weight``, each input row stands for
+    that many copies of its value (a histogram).
     """
-    vals = (df.select(*by, finite(value).alias("_v")).filter(F.col("_v").isNotNull())
-            .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    vals = (df.select(*by, finite(value).alias("_v"), w.alias("_w")).filter(F.col("_v").isNotNull())
+            .groupBy(*by, "_v").agg(F.sum("_w").alias("_c")))
     raw = df.select(finite(value).alias("_v")).filter(F.col("_v").isNotNull())
     rt = running_totals(vals, by, ["_v"], {"c": F.col("_c")}, descending=False, cut_from=raw)
     n = F.col("c_total")
@@ -72,13 +75,14 @@ def exact_median(df: DataFrame, by: list[str], value: str, out_col: str = "media
     return stats.filter(F.col("q_index") == 1).select(*by, F.col("quantile").alias(out_col))
 
 
-def quantile_edges(df: DataFrame, by: list[str], value: str, n_bins: int) -> DataFrame:
+def quantile_edges(df: DataFrame, by: list[str], value: str, n_bins: int,
+                   weight: str | None = None) -> DataFrame:
     """Exact distinct quantile edges at ``i / n_bins``, per group: ``by..., edges``.
 
     Duplicated edges merge, minimum and maximum included, so a constant column
     has a single edge and one bin.
     """
-    stats = order_statistics(df, by, value, n_bins)
+    stats = order_statistics(df, by, value, n_bins, weight)
     return stats.groupBy(*by).agg(F.array_sort(F.collect_set("quantile")).alias(EDGES))
 
 

@@ -6,6 +6,11 @@ of one job per column, so the number of scans does not grow with the number
 of features. Numeric and categorical features are unpivoted separately so
 each keeps its type.
 
+A long table may carry a weight column ``n`` (rows it stands for): a
+``histogram`` of ``(side, feature, value)`` with counts is a valid input to
+every operator here except the sketch-based edges, and lets one partial
+aggregate of the raw rows feed a whole report.
+
 Population stability index: ``PSI = sum((b - c) * ln(b / c))`` over bins of
 baseline shares ``b`` and current shares ``c``. Smoothed variants replace a
 zero share by ``1e-6``; the simple variant stays unsmoothed and is null when
@@ -28,6 +33,7 @@ from loanlens.operators.ranking import ks_p_value
 
 BASE, CUR = "baseline", "current"
 SMOOTH = 1e-6
+WEIGHT = "n"
 
 
 def flag(psi: Column, moderate: float = 0.1, significant: float = 0.25) -> Column:
@@ -52,6 +58,21 @@ def long_categorical(df: DataFrame, side_col: str, features: list[str]) -> DataF
             .filter(F.col("value").isNotNull()))
 
 
+def histogram(long: DataFrame) -> DataFrame:
+    """``(side, feature, value, n)``: one row per distinct value and side, with
+    the number of rows it stands for (a map-side combined aggregate)."""
+    return long.groupBy("side", "feature", "value").agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
+def _weight(long: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in long.columns else F.lit(1)
+
+
+def _rows_where(cond: Column, w: Column) -> Column:
+    """Rows (weighted) for which ``cond`` holds; 0 when none."""
+    return F.sum(F.when(cond, w).otherwise(F.lit(0))).cast("long")
+
+
 def _is_base() -> Column:
     return F.col("side") == F.lit(BASE)
 
@@ -61,8 +82,9 @@ def _is_cur() -> Column:
 
 
 def side_totals(long: DataFrame) -> DataFrame:
-    return long.groupBy("feature").agg(F.count_if(_is_base()).alias("base_total"),
-                                       F.count_if(_is_cur()).alias("cur_total"))
+    w = _weight(long)
+    return long.groupBy("feature").agg(_rows_where(_is_base(), w).alias("base_total"),
+                                       _rows_where(_is_cur(), w).alias("cur_total"))
 
 
 def _contribution(b: Column, c: Column) -> Column:
@@ -73,8 +95,9 @@ def _contribution(b: Column, c: Column) -> Column:
 
 def psi_by_category(long: DataFrame) -> DataFrame:
     """Per feature and category seen on either side: counts, shares and smoothed contribution."""
-    counts = long.groupBy("feature", "value").agg(F.count_if(_is_base()).alias("base_count"),
-                                                  F.count_if(_is_cur()).alias("cur_count"))
+    w = _weight(long)
+    counts = long.groupBy("feature", "value").agg(_rows_where(_is_base(), w).alias("base_count"),
+                                                  _rows_where(_is_cur(), w).alias("cur_count"))
     out = counts.join(side_totals(long), "feature")
     b = F.try_divide(F.col("base_count"), F.col("base_total"))
     c = F.try_divide(F.col("cur_count"), F.col("cur_total"))
@@ -90,9 +113,10 @@ def psi_by_bin(long: DataFrame, edges: DataFrame) -> DataFrame:
     Current values outside the baseline edges fall in no bin but stay in the
     current total. ``edges`` holds one small row per feature.
     """
+    w = _weight(long)
     binned = binning.with_bins(long, edges, ["feature"], "value", outside="none")
     counts = (binned.filter(F.col("bin").isNotNull()).groupBy("feature", "bin")
-              .agg(F.count_if(_is_base()).alias("base_count"), F.count_if(_is_cur()).alias("cur_count")))
+              .agg(_rows_where(_is_base(), w).alias("base_count"), _rows_where(_is_cur(), w).alias("cur_count")))
     table = binning.bins_table(edges, ["feature"])
     out = (table.join(counts, ["feature", "bin"], "left").join(side_totals(long), "feature"))
     bc = F.coalesce(F.col("base_count"), F.lit(0)).cast("long")
@@ -107,9 +131,10 @@ def psi_by_bin(long: DataFrame, edges: DataFrame) -> DataFrame:
 
 def out_of_range(long: DataFrame, edges: DataFrame) -> DataFrame:
     """Current values outside the baseline's edge range, per feature."""
+    w = _weight(long)
     e = long.join(edges, "feature")
     outside = (F.col("value") < F.element_at("edges", 1)) | (F.col("value") > F.element_at("edges", -1))
-    return e.groupBy("feature").agg(F.count_if(_is_cur() & outside).alias("n_out_of_range"))
+    return e.groupBy("feature").agg(_rows_where(_is_cur() & outside, w).alias("n_out_of_range"))
 
 
 def total_psi(contributions: DataFrame) -> DataFrame:
@@ -121,10 +146,13 @@ def total_psi(contributions: DataFrame) -> DataFrame:
 def quantile_psi(long: DataFrame, n_bins: int = 10, approx: bool = False) -> tuple[DataFrame, DataFrame]:
     """PSI contributions on the baseline's distinct quantile edges, and the edges."""
     base = long.filter(_is_base())
+    weighted = WEIGHT in long.columns
     if approx:
+        if weighted:
+            raise ValueError("sketch-based edges need row-level input, not a histogram")
         edges = binning.approx_quantile_edges(base, ["feature"], "value", n_bins)
     else:
-        edges = binning.quantile_edges(base, ["feature"], "value", n_bins)
+        edges = binning.quantile_edges(base, ["feature"], "value", n_bins, weight=WEIGHT if weighted else None)
     return psi_by_bin(long, edges), edges
 
 
@@ -141,8 +169,9 @@ def own_range_psi(long: DataFrame, n_bins: int = 10) -> DataFrame:
     A pure shift or rescale scores 0 here, which is why reports use the
     baseline-edge variants by default.
     """
+    w = _weight(long)
     mm = long.groupBy("feature", "side").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
-                                             F.count(F.lit(1)).alias("_n"))
+                                             F.sum(w).cast("long").alias("_n"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(n_bins))
     interior = F.transform(F.sequence(F.lit(1), F.lit(n_bins - 1)),
                            lambda i: F.col("_lo") + i.cast("double") * width)
@@ -150,7 +179,7 @@ def own_range_psi(long: DataFrame, n_bins: int = 10) -> DataFrame:
                       interior.alias("_inner"))
     rows = long.join(sides, ["feature", "side"])
     rows = rows.withColumn("bin", F.size(F.filter("_inner", lambda t: t <= F.col("value"))))
-    counts = rows.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("_c"),
+    counts = rows.groupBy("feature", "side", "bin").agg(F.sum(w).cast("long").alias("_c"),
                                                         F.first("_n").alias("_n"))
     shares = counts.groupBy("feature", "bin").agg(
         F.sum(F.when(_is_base(), F.col("_c") / F.col("_n"))).alias("b"),
@@ -173,8 +202,9 @@ def ks_test(long: DataFrame) -> DataFrame:
     Both empirical distribution functions are read from one bucketed running
     count over the distinct values of each feature.
     """
-    pairs = long.groupBy("feature", "value").agg(F.count_if(_is_base()).alias("_b"),
-                                                 F.count_if(_is_cur()).alias("_c"))
+    w = _weight(long)
+    pairs = long.groupBy("feature", "value").agg(_rows_where(_is_base(), w).alias("_b"),
+                                                 _rows_where(_is_cur(), w).alias("_c"))
     rt = running_totals(pairs, ["feature"], ["value"], {"b": F.col("_b"), "c": F.col("_c")},
                         cut_from=long)
     gap = F.abs(F.try_divide(F.col("b_cum"), F.col("b_total")) - F.try_divide(F.col("c_cum"), F.col("c_total")))
@@ -236,8 +266,9 @@ def chi2_upper_tail(stat: pd.Series, dof: pd.Series) -> pd.Series:
 
 def chi_square_test(long: DataFrame) -> DataFrame:
     """Homogeneity test of the side-by-category table per feature (Yates at one dof)."""
-    cells = long.groupBy("feature", "value").agg(F.count_if(_is_base()).alias("o_b"),
-                                                 F.count_if(_is_cur()).alias("o_c"))
+    w = _weight(long)
+    cells = long.groupBy("feature", "value").agg(_rows_where(_is_base(), w).alias("o_b"),
+                                                 _rows_where(_is_cur(), w).alias("o_c"))
     tot = cells.groupBy("feature").agg(F.sum("o_b").alias("rb"), F.sum("o_c").alias("rc"),
                                        F.count(F.lit(1)).alias("k"))
     x = cells.join(tot, "feature")

@@ -114,8 +114,10 @@ def psi_report_of(apps: DataFrame) -> DataFrame:
                             drift.long_categorical(apps, "cohort", cat) if cat else None)
 
 
-def score_drift_of(apps: DataFrame) -> DataFrame:
-    long = drift.long_numeric(apps, "cohort", ["prediction"])
+def score_drift_of(apps: DataFrame, long: DataFrame | None = None) -> DataFrame:
+    """Score PSI on baseline deciles; ``long`` may give the score's long table
+    or histogram when the caller already has one."""
+    long = long if long is not None else drift.long_numeric(apps, "cohort", ["prediction"])
     contrib, edges = drift.quantile_psi(long)
     tot = drift.side_totals(long)
     out = (tot.join(drift.total_psi(contrib), "feature", "left")
@@ -134,21 +136,46 @@ def live_performance_of(apps: DataFrame) -> DataFrame:
     return attach_row(counts, auc).select("n", "n_pos", "auc", "brier", "bad_rate")
 
 
-def monitoring_report_of(apps: DataFrame) -> DataFrame:
-    """Feature drift, statistical tests, score drift and live performance as one long table."""
+def _written(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
+    if work_dir is None:
+        return df
+    path = os.path.join(work_dir, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def monitoring_report_of(apps: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Feature drift, statistical tests, score drift and live performance as one long table.
+
+    The monitored features and the score are first collapsed to histograms of
+    ``(side, feature, value, n)`` by one partial aggregate each. With
+    ``work_dir`` the histograms are written there and every drift section
+    reads the written tables, so the extract is scanned once per histogram
+    rather than once per section and edge table.
+    """
     none = F.lit(None).cast("string")
+    num, cat = monitored_features(apps)
+    num_hist = _written(drift.histogram(drift.long_numeric(apps, "cohort", num)), work_dir, "numeric_histogram")
+    cat_hist = (_written(drift.histogram(drift.long_categorical(apps, "cohort", cat)), work_dir,
+                         "categorical_histogram") if cat else None)
+    ks_hist = (num_hist if sorted(num) == sorted(NUMERIC)
+               else drift.histogram(drift.long_numeric(apps, "cohort", NUMERIC)))
+    chi_hist = (cat_hist if cat_hist is not None and sorted(cat) == sorted(CATEGORICAL)
+                else drift.histogram(drift.long_categorical(apps, "cohort", CATEGORICAL)))
+    score_hist = _written(drift.histogram(drift.long_numeric(apps, "cohort", ["prediction"])), work_dir,
+                          "score_histogram")
 
     def two(stat: str, p: str):
         return F.inline(F.array(F.struct(F.lit("statistic").alias("metric"), F.col(stat).alias("value")),
                                 F.struct(F.lit("p_value").alias("metric"), F.col(p).alias("value"))))
 
-    psi = psi_report_of(apps).select(F.lit("psi").alias("section"), "feature", F.lit("psi").alias("metric"),
+    psi = drift.psi_report(num_hist, cat_hist).select(F.lit("psi").alias("section"), "feature", F.lit("psi").alias("metric"),
                                      F.col("psi").alias("value"), "flag")
-    ks = drift.ks_test(drift.long_numeric(apps, "cohort", NUMERIC)).select(
+    ks = drift.ks_test(ks_hist).select(
         F.lit("ks").alias("section"), "feature", two("statistic", "p_value")).withColumn("flag", none)
-    chi = drift.chi_square_test(drift.long_categorical(apps, "cohort", CATEGORICAL)).select(
+    chi = drift.chi_square_test(chi_hist).select(
         F.lit("chi_square").alias("section"), "feature", two("statistic", "p_value")).withColumn("flag", none)
-    score = score_drift_of(apps).select(F.lit("score").alias("section"), F.lit("prediction").alias("feature"),
+    score = score_drift_of(apps, score_hist).select(F.lit("score").alias("section"), F.lit("prediction").alias("feature"),
                                         F.lit("psi").alias("metric"), F.col("psi").alias("value"), "flag")
     perf = live_performance_of(apps).filter(F.col("n") > 0).select(
         F.lit("performance").alias("section"), F.lit("prediction").alias("feature"),
@@ -189,9 +216,10 @@ def live_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_performance_of(applications(spark, base_dir))
 
 
-def monitoring_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The monitoring report over both cohorts of the applications extract."""
-    return monitoring_report_of(applications(spark, base_dir))
+def monitoring_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monitoring report over both cohorts of the applications extract; the
+    value histograms it reads are written below ``out_dir``."""
+    return monitoring_report_of(applications(spark, base_dir), out_dir or run_dir(spark, "monitoring_report"))
 
 
 def run_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_date: str) -> str:
@@ -202,7 +230,7 @@ def run_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_date: s
     """
     periods = spark.read.parquet(write_periods(spark, base_dir, out_dir))
     path = os.path.join(out_dir, "report")
-    report = monitoring_report_of(periods).withColumn("run_date", F.lit(run_date).cast("date"))
+    report = monitoring_report_of(periods, out_dir).withColumn("run_date", F.lit(run_date).cast("date"))
     report.write.mode("overwrite").partitionBy("run_date").parquet(path)
     return path
 

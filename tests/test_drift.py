@@ -90,3 +90,22 @@ def test_monitoring_run_from_written_periods_equals_the_report(spark, sf001):
     assert len(written) == len(direct)
     for w, d in zip(written, direct):
         assert w[:3] == d[:3] and w[4] == d[4] and close(w[3], d[3])
+
+
+def test_histogram_input_matches_row_input(spark):
+    # repeated values, a value only one side has and unequal side sizes
+    base = [1.0, 1.0, 2.0, 3.0, 3.0, 3.0, 7.5, 10.0, 10.0, -4.0, 5.0, 6.0]
+    cur = [1.0, 2.0, 2.0, 2.0, 9.0, 11.0, 11.0, -4.0, 0.5]
+    long = _long(spark, base, cur)
+    hist = drift.histogram(long)
+    assert hist.count() < long.count()
+    ops = [drift.ks_test, drift.chi_square_test, lambda d: drift.psi_report(d, None),
+           lambda d: drift.quantile_psi(d)[0], lambda d: drift.equal_width_psi(d)[0], drift.own_range_psi,
+           drift.psi_by_category, drift.side_totals]
+    for op in ops:
+        a, b = rows_of(op(long)), rows_of(op(hist))
+        assert len(a) == len(b)
+        for ra, rb in zip(a, b):
+            assert all(close(x, y, 1e-12, 1e-12) for x, y in zip(ra, rb)), (ra, rb)
+    with pytest.raises(ValueError):
+        drift.quantile_psi(hist, approx=True)
