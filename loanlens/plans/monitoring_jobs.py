@@ -108,10 +108,14 @@ def clean_periods(df: DataFrame) -> DataFrame:
     return df.withColumns({c: finite(c) for c in doubles})
 
 
-def psi_report_of(apps: DataFrame) -> DataFrame:
+def psi_report_of(apps: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """PSI report of every monitored feature; with ``work_dir`` it is built from
+    value histograms written there (one scan of the extract per histogram)."""
     num, cat = monitored_features(apps)
-    return drift.psi_report(drift.long_numeric(apps, "cohort", num),
-                            drift.long_categorical(apps, "cohort", cat) if cat else None)
+    num_hist = _written(drift.histogram(drift.long_numeric(apps, "cohort", num)), work_dir, "numeric_histogram")
+    cat_hist = (_written(drift.histogram(drift.long_categorical(apps, "cohort", cat)), work_dir,
+                         "categorical_histogram") if cat else None)
+    return drift.psi_report(num_hist, cat_hist)
 
 
 def score_drift_of(apps: DataFrame, long: DataFrame | None = None) -> DataFrame:
@@ -186,9 +190,10 @@ def monitoring_report_of(apps: DataFrame, work_dir: str | None = None) -> DataFr
     return psi.unionByName(ks).unionByName(chi).unionByName(score).unionByName(perf)
 
 
-def psi_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PSI of every monitored feature with kind, flag and rank, most drifted first."""
-    return psi_report_of(applications(spark, base_dir))
+def psi_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PSI of every monitored feature with kind, flag and rank, most drifted first;
+    the value histograms it reads are written below ``out_dir``."""
+    return psi_report_of(applications(spark, base_dir), out_dir or run_dir(spark, "psi_report"))
 
 
 def drift_flags(spark: SparkSession, base_dir: str) -> DataFrame:
