@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import finite, is_nonfinite
 from loanlens.operators import drift, ranking
 from loanlens.operators.cumulative import attach_row
-from loanlens.session import run_dir
+from loanlens.session import materialized, run_dir
 from loanlens.sources import tables
 
 NUMERIC = ["bureau_score", "revolving_util", "income", "dti", "age_months", "inquiries_6m"]
@@ -112,8 +112,8 @@ def psi_report_of(apps: DataFrame, work_dir: str | None = None) -> DataFrame:
     """PSI report of every monitored feature; with ``work_dir`` it is built from
     value histograms written there (one scan of the extract per histogram)."""
     num, cat = monitored_features(apps)
-    num_hist = _written(drift.histogram(drift.long_numeric(apps, "cohort", num)), work_dir, "numeric_histogram")
-    cat_hist = (_written(drift.histogram(drift.long_categorical(apps, "cohort", cat)), work_dir,
+    num_hist = materialized(drift.histogram(drift.long_numeric(apps, "cohort", num)), work_dir, "numeric_histogram")
+    cat_hist = (materialized(drift.histogram(drift.long_categorical(apps, "cohort", cat)), work_dir,
                          "categorical_histogram") if cat else None)
     return drift.psi_report(num_hist, cat_hist)
 
@@ -140,14 +140,6 @@ def live_performance_of(apps: DataFrame) -> DataFrame:
     return attach_row(counts, auc).select("n", "n_pos", "auc", "brier", "bad_rate")
 
 
-def _written(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
-    if work_dir is None:
-        return df
-    path = os.path.join(work_dir, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def monitoring_report_of(apps: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Feature drift, statistical tests, score drift and live performance as one long table.
 
@@ -159,14 +151,14 @@ def monitoring_report_of(apps: DataFrame, work_dir: str | None = None) -> DataFr
     """
     none = F.lit(None).cast("string")
     num, cat = monitored_features(apps)
-    num_hist = _written(drift.histogram(drift.long_numeric(apps, "cohort", num)), work_dir, "numeric_histogram")
-    cat_hist = (_written(drift.histogram(drift.long_categorical(apps, "cohort", cat)), work_dir,
+    num_hist = materialized(drift.histogram(drift.long_numeric(apps, "cohort", num)), work_dir, "numeric_histogram")
+    cat_hist = (materialized(drift.histogram(drift.long_categorical(apps, "cohort", cat)), work_dir,
                          "categorical_histogram") if cat else None)
     ks_hist = (num_hist if sorted(num) == sorted(NUMERIC)
                else drift.histogram(drift.long_numeric(apps, "cohort", NUMERIC)))
     chi_hist = (cat_hist if cat_hist is not None and sorted(cat) == sorted(CATEGORICAL)
                 else drift.histogram(drift.long_categorical(apps, "cohort", CATEGORICAL)))
-    score_hist = _written(drift.histogram(drift.long_numeric(apps, "cohort", ["prediction"])), work_dir,
+    score_hist = materialized(drift.histogram(drift.long_numeric(apps, "cohort", ["prediction"])), work_dir,
                           "score_histogram")
 
     def two(stat: str, p: str):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import binning, calibration, ranking
 from loanlens.operators.cumulative import attach_row
-from loanlens.session import run_dir
+from loanlens.session import materialized, run_dir
 from loanlens.sources import tables
 
 BAND_EDGES = [10.0, 15.0, 20.0, 25.0, 30.0]
@@ -35,10 +35,12 @@ def bin_by_edges(spark: SparkSession, base_dir: str) -> DataFrame:
                                           binning.bin_by_edges("apr", BAND_EDGES).alias("bin"))
 
 
-def bin_quantile(spark: SparkSession, base_dir: str, n_bins: int = 10) -> DataFrame:
-    """Exact APR deciles of all offers with their edges and counts."""
+def bin_quantile(spark: SparkSession, base_dir: str, n_bins: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Exact APR deciles of all offers with their edges and counts (the edges
+    are written once and read by the bin table and the counts)."""
     df = offers(spark, base_dir)
-    edges = binning.quantile_edges(df, [], "apr", n_bins)
+    edges = materialized(binning.quantile_edges(df, [], "apr", n_bins), out_dir or run_dir(spark, "bin_quantile"),
+                         "apr_edges")
     return binning.bin_counts(df.filter(F.col("apr").isNotNull()), edges, [], "apr")
 
 
@@ -49,21 +51,26 @@ def bin_uniform(spark: SparkSession, base_dir: str, n_bins: int = 10) -> DataFra
     return binning.bin_counts(df.filter(F.col("apr").isNotNull()), edges, [], "apr")
 
 
-def _apr_binned(df: DataFrame, n_bins: int) -> DataFrame:
-    edges = binning.quantile_edges(df, [], "apr", n_bins)
-    return binning.with_bins(df, edges, [], "apr")
+def _apr_binned(df: DataFrame, n_bins: int, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows with their APR quantile bin, and the edges; with ``work_dir`` both
+    are written once, so the reports over the bins do not recompute the exact
+    quantiles from the raw rows for every aggregate."""
+    edges = materialized(binning.quantile_edges(df, [], "apr", n_bins), work_dir, "apr_edges")
+    return materialized(binning.with_bins(df, edges, [], "apr"), work_dir, "binned"), edges
 
 
-def calibration_by_bin(spark: SparkSession, base_dir: str, n_bins: int = 10) -> DataFrame:
+def calibration_by_bin(spark: SparkSession, base_dir: str, n_bins: int = 10,
+                       out_dir: str | None = None) -> DataFrame:
     """Observed minus predicted take-up per APR decile."""
-    return calibration.calibration_by_bin(_apr_binned(offers(spark, base_dir), n_bins),
-                                          "apr", "p_hat", "take_up")
+    binned, _ = _apr_binned(offers(spark, base_dir), n_bins, out_dir or run_dir(spark, "calibration_by_bin"))
+    return calibration.calibration_by_bin(binned, "apr", "p_hat", "take_up")
 
 
-def residuals_by_bin(spark: SparkSession, base_dir: str, n_bins: int = 25) -> DataFrame:
+def residuals_by_bin(spark: SparkSession, base_dir: str, n_bins: int = 25,
+                     out_dir: str | None = None) -> DataFrame:
     """Take-up residuals summarised over 25 APR bins."""
-    return calibration.residuals_by_bin(_apr_binned(offers(spark, base_dir), n_bins),
-                                        "apr", "p_hat", "take_up")
+    binned, _ = _apr_binned(offers(spark, base_dir), n_bins, out_dir or run_dir(spark, "residuals_by_bin"))
+    return calibration.residuals_by_bin(binned, "apr", "p_hat", "take_up")
 
 
 def log_odds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,11 +86,10 @@ def threshold_flag(spark: SparkSession, base_dir: str, threshold: float = 0.5) -
                                           calibration.threshold_flag("p_hat", threshold).alias("flag"))
 
 
-def auc_by_bin(spark: SparkSession, base_dir: str, n_bins: int = 10) -> DataFrame:
+def auc_by_bin(spark: SparkSession, base_dir: str, n_bins: int = 10, out_dir: str | None = None) -> DataFrame:
     """Take-up AUC within each APR decile of labelled offers, and overall."""
     lab = offers(spark, base_dir).filter(F.col("take_up").isNotNull())
-    edges = binning.quantile_edges(lab, [], "apr", n_bins)
-    binned = binning.with_bins(lab, edges, [], "apr")
+    binned, edges = _apr_binned(lab, n_bins, out_dir or run_dir(spark, "auc_by_bin"))
     per_bin = ranking.ranking_summary(binned.filter(F.col("bin").isNotNull()), ["bin"], "p_hat", "take_up")
     rates = binned.filter(F.col("bin").isNotNull()).groupBy("bin").agg(
         F.count(F.lit(1)).alias("count"), F.avg(F.col("take_up").cast("double")).alias("event_rate"))

@@ -56,3 +56,18 @@ def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         path = spark.sparkContext.getCheckpointDir()
     return path
+
+
+def materialized(df, work_dir: str | None, name: str):
+    """``df`` written as Parquet to ``work_dir/name`` and read back, or ``df``
+    itself when ``work_dir`` is None.
+
+    Every later reader then scans the written table instead of recomputing
+    the plan behind it, and lineage is cut there, so a lost executor
+    recomputes from the table.
+    """
+    if work_dir is None:
+        return df
+    path = os.path.join(work_dir, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
