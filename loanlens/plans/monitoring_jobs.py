@@ -193,9 +193,12 @@ def drift_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return psi_report(spark, base_dir).select("feature", "psi", "flag")
 
 
-def ks_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two-sample KS test of each numeric feature between the cohorts."""
-    return drift.ks_test(_numeric_long(spark, base_dir))
+def ks_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two-sample KS test of each numeric feature between the cohorts, from a
+    value histogram written below ``out_dir``."""
+    hist = materialized(drift.histogram(_numeric_long(spark, base_dir)), out_dir or run_dir(spark, "ks_drift"),
+                        "numeric_histogram")
+    return drift.ks_test(hist)
 
 
 def chi_square_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,9 +206,13 @@ def chi_square_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift.chi_square_test(_categorical_long(spark, base_dir))
 
 
-def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PSI of the model score between the cohorts, on baseline deciles."""
-    return score_drift_of(applications(spark, base_dir))
+def score_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PSI of the model score between the cohorts, on baseline deciles, from a
+    score histogram written below ``out_dir``."""
+    apps = applications(spark, base_dir)
+    hist = materialized(drift.histogram(drift.long_numeric(apps, "cohort", ["prediction"])),
+                        out_dir or run_dir(spark, "score_drift"), "score_histogram")
+    return score_drift_of(apps, hist)
 
 
 def live_performance(spark: SparkSession, base_dir: str) -> DataFrame:
