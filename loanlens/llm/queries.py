@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import read_table
+from loanlens.llm.common import read_table, tokenizer_file
 from loanlens.llm.fingerprint_dedup import near_duplicates
+from loanlens.llm.line_dedup import line_report
 from loanlens.llm.quality_classifier import score_quality
 from loanlens.llm.quality_rules import judge_quality
+from loanlens.llm.repeated_passages import remove_repeated_passages
 from loanlens.llm.source_mix import mix_table
+from loanlens.llm.subword_sampling import decode_pieces, sample_segmentations
 from loanlens.llm.url_trust import UrlRule, judge_urls
 from loanlens.llm.vector_search import nearest_neighbours
 
@@ -47,3 +50,24 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint in hexadecimal and near-duplicate component of every document."""
     found = near_duplicates(read_table(spark, base_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again anywhere."""
+    found = remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, and whether they decode to its text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    drawn = sample_segmentations(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
+    return decode_pieces(drawn, model).select(
+        "doc_id", "sample", F.size("piece_ids").alias("n_pieces"), F.xxhash64("piece_ids").alias("pieces_hash"), "log_prob", "log_inclusion",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def repeated_document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of every document that repeat a similar line kept elsewhere."""
+    return line_report(read_table(spark, base_dir, "documents"))
