@@ -224,11 +224,27 @@ def random_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return _search_table(spark, tuned_model(spark, base_dir, "forest", "random")["search"])
 
 
+def saved_benchmark(spark: SparkSession, base_dir: str) -> str:
+    """Path of the logistic benchmark of the train split, fitted and saved on first use.
+
+    The scoring jobs take any saved default model; this one costs a single fit.
+    """
+    rows = labelled(spark, base_dir).filter(F.col("dataset_split") == "train").select(KEY, LABEL, *FEATURES)
+    tag = hashlib.sha1(_content_fingerprint(rows).encode()).hexdigest()[:16]
+    root = os.path.join(shared_dir(spark), "models", f"logistic-{tag}")
+    if not _is_complete(spark, root):
+        train = modeling.prepare(rows, LABEL)
+        modeling.pipeline(FEATURES, modeling.logistic(train.count())).fit(train).write().overwrite().save(
+            os.path.join(root, "model"))
+        spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").json(os.path.join(root, "_complete"))
+    return os.path.join(root, "model")
+
+
 def batch_score(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                threshold: float | None = 0.5) -> DataFrame:
-    """Score the whole loan book with the saved tuned forest, loaded from storage."""
+                threshold: float | None = 0.5, model_path: str | None = None) -> DataFrame:
+    """Score the whole loan book with a saved model (by default the logistic benchmark), loaded from storage."""
     out_dir = out_dir or run_dir(spark, "batch_score")
-    model = PipelineModel.load(tuned_model(spark, base_dir, "forest")["model"])
+    model = PipelineModel.load(model_path or saved_benchmark(spark, base_dir))
     book = tables.read_table(spark, base_dir, "loan_book")
     scored = modeling.score(model, book, FEATURES, threshold)
     path = os.path.join(out_dir, "scored_book")
@@ -236,31 +252,31 @@ def batch_score(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     return spark.read.parquet(path).select(KEY, "pred_proba", "pred_flag")
 
 
-def score_fallbacks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One probability per row from whatever output the model offers, and its kind."""
-    model = PipelineModel.load(tuned_model(spark, base_dir, "forest")["model"])
-    book = modeling.complete_labelled(tables.read_table(spark, base_dir, "loan_book").withColumn("_l", F.lit(0)),
-                                      FEATURES, "_l")
+def score_fallbacks(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """One probability per loan from whatever output the model offers, and its kind; null where a feature is missing."""
+    model = PipelineModel.load(model_path or saved_benchmark(spark, base_dir))
+    book = tables.read_table(spark, base_dir, "loan_book")
+    complete = F.lit(True)
+    for feature in FEATURES:
+        complete &= modeling.finite(feature).isNotNull()
     out = modeling.positive_probability(model.transform(book), "p")
-    return out.select(KEY, "p", "source")
+    return out.select(KEY, F.when(complete, F.col("p")).alias("p"), "source")
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refit the tuned forest's best candidate, score with it in memory and with
-    the same model saved and loaded back."""
+    """Score with a fitted model in memory, and with the same model saved and loaded in a new session."""
     out_dir = out_dir or run_dir(spark, "model_roundtrip")
-    spec = spark.read.json(tuned_model(spark, base_dir, "forest")["spec"]).first()["spec"]
-    best = ForestParams(**json.loads(spec)["best"])
-    data = _split_with_folds(spark, base_dir, 42)
-    model = modeling.pipeline(FEATURES, modeling.forest(best)).fit(data.filter(F.col("fold") == "train"))
+    rows = modeling.prepare(labelled(spark, base_dir).filter(F.col("dataset_split") == "train"), LABEL)
+    model = modeling.pipeline(FEATURES, modeling.logistic(rows.count())).fit(rows)
     path = os.path.join(out_dir, "model")
     model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    book = tables.read_table(spark, base_dir, "loan_book")
-    complete = modeling.complete_labelled(book.withColumn("_l", F.lit(0)), FEATURES, "_l").select(KEY, *FEATURES)
-    before = modeling.score(model, complete, FEATURES).select(KEY, F.col("pred_proba").alias("p_before"))
-    after = modeling.score(loaded, complete, FEATURES).select(KEY, F.col("pred_proba").alias("p_after"))
-    return before.join(after, KEY)
+    before = modeling.score(model, _complete_book(spark, base_dir), FEATURES).select(
+        KEY, F.col("pred_proba").alias("p_before"))
+    before.write.mode("overwrite").parquet(os.path.join(out_dir, "before"))
+    later = spark.newSession()
+    after = modeling.score(PipelineModel.read().session(later).load(path), _complete_book(later, base_dir), FEATURES)
+    after.select(KEY, F.col("pred_proba").alias("p_after")).write.mode("overwrite").parquet(os.path.join(out_dir, "after"))
+    return spark.read.parquet(os.path.join(out_dir, "before")).join(spark.read.parquet(os.path.join(out_dir, "after")), KEY)
 
 
 def _complete_book(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,9 +284,10 @@ def _complete_book(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.complete_labelled(book, FEATURES, "_l").drop("_l")
 
 
-def run_tree_attributions(spark: SparkSession, base_dir: str, out_dir: str, kind: str = "forest") -> dict[str, str]:
+def run_tree_attributions(spark: SparkSession, base_dir: str, out_dir: str, kind: str = "forest",
+                          search: str | None = "random") -> dict[str, str]:
     """Write every complete loan's feature contributions to the tuned tree model's score."""
-    paths = dict(tuned_model(spark, base_dir, kind))
+    paths = dict(tuned_model(spark, base_dir, kind, search))
     attr = attributions.tree_attributions(spark, _complete_book(spark, base_dir), paths["model"], FEATURES, KEY)
     attr_path = os.path.join(out_dir, "attributions")
     attr.write.mode("overwrite").parquet(attr_path)
@@ -325,7 +342,7 @@ def full_evaluation(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def train_score_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         kind: str = "forest", search: str | None = None) -> DataFrame:
+                         kind: str = "forest", search: str | None = "random") -> DataFrame:
     """Split, tune and fit, save, score the whole loan book and write the reports on the new score.
 
     The model, its best parameters and the search table are in the model
