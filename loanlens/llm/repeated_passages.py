@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.llm.common import cut_lineage
+
 #: Windows of a long text that are hashed at a time.
 PIECE = 1 << 20
 #: The sampled strings have this share of a passage's length.
@@ -123,11 +125,13 @@ def _marks(blocks: DataFrame) -> DataFrame:
 
     Equal blocks repeat as wholes. Where one hash has different blocks, or comes twice in a block, one block of each kind is looked at.
     """
-    kinds = blocks.groupBy("low", "whole").agg(F.count("*").alias("n"), F.max("inner").alias("inner"), F.min(F.struct("doc", "first")).alias("one"))
-    lows = kinds.groupBy("low").agg(F.count("*").alias("kinds"), F.sum("n").alias("total"), F.max("inner").alias("inner"))
-    known = kinds.drop("inner").join(lows.where("total > 1 OR inner = 1"), "low")
-    marked = blocks.drop("inner").join(known, ["low", "whole"]).withColumn("look", ((F.col("kinds") > 1) | (F.col("inner") == 1)) & (
-        (F.col("n") == 1) | (F.struct("doc", "first") == F.col("one"))))
+    # most hashes come once: they go by a count of the hashes alone, before anything wider is shuffled
+    lows = blocks.groupBy("low").agg(F.count("*").alias("total"), F.max("inner").alias("any_inner")).where("total > 1 OR any_inner = 1")
+    open_ = cut_lineage(blocks.drop("inner").join(lows.drop("total"), "low"))
+    kinds = open_.groupBy("low", "whole").agg(F.count("*").alias("n"), F.max("any_inner").alias("any_inner"), F.min(F.struct("doc", "first")).alias("one"))
+    several = kinds.groupBy("low").agg(F.count("*").alias("kinds"))
+    marked = open_.drop("any_inner").join(kinds.join(several, "low"), ["low", "whole"]).withColumn(
+        "look", ((F.col("kinds") > 1) | (F.col("any_inner") == 1)) & ((F.col("n") == 1) | (F.struct("doc", "first") == F.col("one"))))
     return marked.where("n > 1 OR look").select("doc", "first", "last", (F.col("n") > 1).alias("repeated"), "look")
 
 
@@ -137,12 +141,13 @@ def _single_windows(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = PassageHasher(length)
         for batch in batches:
-            for doc, text, blocks in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2)):
+            for doc, text, blocks in zip(batch.column(0).to_numpy(), batch.column(2), batch.column(3)):
                 first, last = (blocks.values.field(i).to_numpy() for i in (0, 1))
                 for place, value in hasher.windows(text.as_py(), first, last):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), doc)), _long(place), _long(value)], names=["doc", "place", "value"])
 
-    return docs.dropDuplicates(["doc"]).join(looked, "doc").select("doc", "text", "blocks").mapInArrow(hashed, "doc long, place long, value long")
+    # doc_id comes along so that this join and the last one read one shuffle of the texts
+    return docs.join(looked, "doc").select("doc", "doc_id", "text", "blocks").mapInArrow(hashed, "doc long, place long, value long")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -155,11 +160,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
-    marks = _marks(_blocks(texts.select("doc", "text"), length))
-    windows = _single_windows(texts.select("doc", "text"), marks, length)
-    again = windows.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    marks = cut_lineage(_marks(_blocks(texts.select("doc", "text"), length)))
+    windows = _single_windows(texts, marks, length)
+    # rows of three numbers; a window of many documents streams through its task
+    again = windows.withColumn("n", F.count("*").over(Window.partitionBy("value"))).where("n > 1")
     runs = marks.where("repeated").select("doc", "first", "last").unionAll(
-        windows.join(again, "value").select("doc", F.col("place").alias("first"), F.col("place").alias("last")))
+        again.select("doc", F.col("place").alias("first"), F.col("place").alias("last")))
     runs = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
