@@ -102,10 +102,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
     counts = [F.col(c) for c in COUNTS]
     pool = (rows.where(~held_out(F.col("doc_id"))).join(learnt, F.col("doc_id") == F.col("labelled_id"), "left")
             .select(*counts, F.coalesce(F.col("label") == 1, F.lit(False)).alias("trusted"), F.xxhash64("doc_id").alias("turn")))
-    pick = lambda which: pool.where(which).orderBy("turn", *COUNTS).limit(sample_rows).select(*COUNTS).toPandas().to_numpy()
-    positive = pick(F.col("trusted"))
+    sizes = pool.agg(F.count("*").alias("all"), F.count_if("trusted").alias("trusted")).first()
+
+    def pick(which: Column, size: int) -> np.ndarray:
+        # a share of the hashes with about twice the rows wanted, so tasks send no more than that between them
+        share = int(min(1.0, (2 * sample_rows + 100) / max(size, 1)) * 1_000_000)
+        drawn = pool.where(which & (F.pmod("turn", F.lit(1_000_000)) < share))
+        return drawn.orderBy("turn", *COUNTS).limit(sample_rows).select(*COUNTS).toPandas().to_numpy()
+
+    positive = pick(F.col("trusted"), sizes["trusted"])
     # any document may be unlabelled text, trusted ones included: the risk expects the corpus as it is
-    unlabelled = pick(F.lit(True))
+    unlabelled = pick(F.lit(True), sizes["all"])
     model = None
     if len(positive):
         model = fit_positive_unlabelled(features(positive), features(unlabelled), float(np.clip(share - caution, 0.05, 0.95)))
