@@ -13,6 +13,7 @@ from loanlens.session import ensure_shared_dir
 #: A word is a run of characters other than ASCII space and the controls tab to carriage return,
 #: which is also how ``bytes.split()`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -23,12 +24,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written to the cluster's checkpoint folder and read from there.
 
     Everything after it survives lost executors without running the plan
-    behind it again. A temporary folder serves only where the session names no
+    behind it again, so the shuffle files of that plan are removed at once. A temporary folder serves only where the session names no
     checkpoint folder, as on a single machine.
     """
     spark = df.sparkSession
     ensure_shared_dir(spark, tempfile.gettempdir() + "/loanlens-checkpoints")
-    return df.checkpoint(eager=True)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new plan, as each keeps the setting it was made with
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
 
 
 def word_count(text: Column) -> Column:
