@@ -107,8 +107,9 @@ def uniform_edges(df: DataFrame, by: list[str], value: str, n_bins: int,
     """
     v = finite(value)
     mm = df.select(*by, v.alias("_v")).groupBy(*by).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(n_bins))
-    edges = F.transform(F.sequence(F.lit(0), F.lit(n_bins)), lambda i: F.col("_lo") + i.cast("double") * width)
+    # the last edge is the maximum itself, as rounding could put a computed one below it
+    edges = F.transform(F.sequence(F.lit(0), F.lit(n_bins)), lambda i: F.when(i == n_bins, F.col("_hi")).otherwise(
+        F.col("_lo") + i.cast("double") * (F.col("_hi") - F.col("_lo")) / F.lit(float(n_bins))))
     pad = F.lit(lower_pad) * (F.col("_hi") - F.col("_lo"))
     padded = F.when(F.lit(lower_pad) > 0, F.transform(
         edges, lambda e, i: F.when(i == 0, e - pad).otherwise(e))).otherwise(edges)

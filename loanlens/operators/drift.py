@@ -274,8 +274,8 @@ def chi_square_test(long: DataFrame) -> DataFrame:
     x = cells.join(tot, "feature")
     g = F.col("rb") + F.col("rc")
     col_total = F.col("o_b") + F.col("o_c")
-    e_b = F.col("rb") * col_total / g
-    e_c = F.col("rc") * col_total / g
+    e_b = F.col("rb").cast("double") * col_total / g
+    e_c = F.col("rc").cast("double") * col_total / g
     yates = F.when(F.col("k") == 2, F.lit(0.5)).otherwise(F.lit(0.0))
 
     def term(o: Column, e: Column) -> Column:

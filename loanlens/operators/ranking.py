@@ -42,11 +42,11 @@ def ranking_summary(df: DataFrame, by: list[str], score: str, label: str) -> Dat
     agg = r.groupBy(*by).agg(
         F.first("tp_total").alias("_P"), F.first("fp_total").alias("_N"),
         F.sum(_auc_terms()).alias("_auc_sum"),
-        F.sum(F.try_divide(POS() * TP(), TP() + FP())).alias("_ap_sum"),
+        F.sum(F.try_divide(POS().cast("double") * TP(), TP() + FP())).alias("_ap_sum"),
         F.max(F.abs(F.try_divide(TP(), P()) - F.try_divide(FP(), N()))).alias("_ks"),
     )
     both = (F.col("_P") > 0) & (F.col("_N") > 0)
-    auc = F.when(both, F.col("_auc_sum") / (F.col("_P") * F.col("_N")))
+    auc = F.when(both, F.col("_auc_sum") / (F.col("_P").cast("double") * F.col("_N")))
     return agg.select(
         *by,
         (F.col("_P") + F.col("_N")).cast("long").alias("n"),

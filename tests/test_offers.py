@@ -104,3 +104,11 @@ def test_takeup_report_mean_scale_matches_rate(spark, sf001):
     for r in rep:
         if r.mode == "mean_scale":
             assert close(r.mean_after, r.take_up_rate, rel=1e-6)
+
+
+def test_equal_width_edges_end_at_the_maximum(spark):
+    from loanlens.operators.binning import EDGES, uniform_edges
+    tops = [0.1 + 0.0137 * k for k in range(200)]
+    df = spark.createDataFrame([(k, v) for k, top in enumerate(tops) for v in (0.03, top)], "g long, v double")
+    edges = {r["g"]: r[EDGES] for r in uniform_edges(df, ["g"], "v", 10).collect()}
+    assert all(edges[k][0] == 0.03 and edges[k][10] == top for k, top in enumerate(tops))
