@@ -69,13 +69,14 @@ def _check(name: str, failing: Column) -> Column:
 def input_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each validation check of the modelling table with its failing count."""
     df = loan_book(spark, base_dir)
-    missing = [c for c in [*MODEL_FEATURES, "bad_flag"] if c not in df.columns]
+    delivered = spark.read.parquet(tables.table_path(base_dir, "loan_book")).columns  # the declared schema fills gaps with nulls
+    missing = [c for c in [*MODEL_FEATURES, "bad_flag"] if c not in delivered]
     y = F.col("bad_flag")
     lab = y.isNotNull()
     incomplete = lab
     some_null = F.lit(False)
     for c in MODEL_FEATURES:
-        if c in df.columns:
+        if c in delivered:
             some_null = some_null | F.col(c).isNull() | F.isnan(F.col(c).cast("double"))
     agg = df.agg(
         F.count_if(lab & ~y.cast("double").isin(0.0, 1.0)).alias("label_domain"),

@@ -1,7 +1,7 @@
 """Declared schemas of the raw portfolio extracts and their readers.
 
-Extracts are always read with these schemas, never inferred, so a file with a
-missing or re-typed column fails at read time instead of deep in a job.
+Extracts are always read with these schemas, never inferred. A column that a
+file lacks reads as null; the input checks report it.
 Parquet scans keep column pruning and filter pushdown.
 """
 

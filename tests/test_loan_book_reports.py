@@ -137,3 +137,10 @@ def test_percent_text(spark):
     from loanlens.functions.columns import pct_text
     df = spark.createDataFrame([(0.12345,), (-0.001,), (None,)], "x double")
     assert [r.t for r in df.select(pct_text("x").alias("t")).collect()] == ["12.35%", "-0.10%", ""]
+
+
+def test_a_missing_column_fails_its_check(spark, sf0001, tmp_path):
+    book = spark.read.parquet(f"{sf0001}/loan_book.parquet")
+    book.drop("apr").write.parquet(str(tmp_path / "loan_book.parquet"))
+    failing = {r["check"]: r["failing"] for r in lb.input_checks(spark, str(tmp_path)).collect()}
+    assert failing["required_columns"] == 1
