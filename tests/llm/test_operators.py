@@ -111,6 +111,14 @@ def test_similar_lines_keep_one(spark):
     assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == {0: "\n".join(lines), 1: f"\n{prose(70, 30)}", 2: "", 3: None}
 
 
+def test_lines_with_one_changed_letter_are_found(spark):
+    # made-up lines of 45 letters, each followed by itself with a typo: similarity 0.8
+    r = random.Random(9)
+    lines = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz     ", k=43)) + "ab" for _ in range(1500)]
+    docs = documents(spark, [f"{x}\n{x[:22]}#{x[23:]}" for x in lines])
+    assert sum(r["n_removed"] for r in line_report(docs).collect()) >= 1490
+
+
 def test_mix_hits_its_targets(spark):
     docs = documents(spark, [prose(i, 20 + i % 50) for i in range(900)], ("a", "b", "b", "b", "b", "c", None))
     rows, again = mix_table(docs).collect(), mix_table(docs.repartition(7)).collect()
