@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from loanlens.llm import line_dedup
 from loanlens.llm.chat_format import conversation_digests, format_conversations, read_back
 from loanlens.llm.components import connected_components
 from loanlens.llm.fingerprint_dedup import near_duplicates
@@ -111,6 +112,38 @@ def test_similar_lines_keep_one(spark):
     assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == {0: "\n".join(lines), 1: f"\n{prose(70, 30)}", 2: "", 3: None}
 
 
+def line_groups(lines: list[str], threshold: float = 0.8) -> list[int]:
+    """The first line of the group of each line, by comparing all pairs."""
+    shingles = [{x[i:i + 5] for i in range(len(x))} for x in lines]
+    root = list(range(len(lines)))
+
+    def find(x):
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    for i, a in enumerate(shingles):
+        for j in range(i):
+            b = shingles[j]
+            if 9 * min(len(a), len(b)) >= 7 * max(len(a), len(b)) and len(a & b) >= threshold * len(a | b):
+                x, y = find(i), find(j)
+                root[max(x, y)] = min(x, y)
+    return [find(x) for x in range(len(lines))]
+
+
+def test_groups_in_a_large_bucket_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE", 500)
+    # made-up boilerplate: all lines share most of their text, and every second one has a partner that differs in one letter
+    r = random.Random(8)
+    shared = prose(5, 12)
+    fields = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=24)) for _ in range(1200)]
+    lines = [f"{shared} {x}" for x in fields] + [f"{shared} {x[:12]}#{x[13:]}" for x in fields[::2]]
+    r.shuffle(lines)
+    removed = {r["doc_id"] for r in line_report(documents(spark, lines)).collect() if r["n_removed"]}
+    assert removed == {i for i, first in enumerate(line_groups(lines)) if first != i}
+    assert len(removed) == 600
+
+
 def test_lines_with_one_changed_letter_are_found(spark):
     # made-up lines of 45 letters, each followed by itself with a typo: similarity 0.8
     r = random.Random(9)
