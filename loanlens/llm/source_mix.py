@@ -38,7 +38,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), tot
     pattern = F.array(*(F.lit(float(w)) for w in weights))
     ranked = totals.withColumn("weight", F.get(pattern, place % len(weights)))
     # a source stays below its cap exactly if its words per weight exceed the common level. Going through sources
-    # from the fewest words per weight on, the level is what is left of the mix over the weight that is left.
+    # from the fewest words per weight on, the level is what is left of the mix over the weight that is left. It is
+    # that of the first source that fits, and the largest, as those after it leave out what the first takes.
     by_room = Window.orderBy(F.col("source_size") / F.col("weight"), F.col("source").isNull(), "source")
     before = by_room.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
@@ -47,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), tot
     weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     level = ranked.withColumn("level", left / weight_left).withColumn(
         "fits", F.col("level") * F.col("weight") <= max_copies * F.col("source_size"))
-    common = level.withColumn("common", F.min_by(F.when(F.col("fits"), F.col("level")), F.when(F.col("fits"), F.col("source_size") / F.col("weight"))).over(everything))
+    common = level.withColumn("common", F.max(F.when(F.col("fits"), F.col("level"))).over(everything))
     target = F.least(F.coalesce(F.col("common") * F.col("weight"), max_copies * F.col("source_size")), max_copies * F.col("source_size"))
     return common.select("source", "source_size", target.cast("double").alias("target"))
 

@@ -18,7 +18,7 @@ from loanlens.llm.line_dedup import drop_repeated_lines, line_report
 from loanlens.llm.quality_classifier import score_quality
 from loanlens.llm.quality_rules import judge_quality
 from loanlens.llm.repeated_passages import remove_repeated_passages
-from loanlens.llm.source_mix import mix_table, mixed_documents
+from loanlens.llm.source_mix import mix_table, mixed_documents, source_targets
 from loanlens.llm.subword_sampling import decode_pieces, sample_segmentations
 from loanlens.llm.url_trust import UrlRule, judge_urls
 from loanlens.llm.vector_search import nearest_neighbours
@@ -166,6 +166,11 @@ def test_mix_hits_its_targets(spark):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_sources_of_equal_size_per_weight_reach_their_targets(spark):
+    sizes = spark.createDataFrame([("a", 100), ("b", 200)], "source string, size long")
+    assert {r["source"]: r["target"] for r in source_targets(sizes).collect()} == {"a": 100, "b": 200}
+
+
 def test_rules_follow_their_stratum(spark):
     clean, noisy = [prose(i, 80) for i in range(300)], [prose(i, 80).replace(" ", " # ") for i in range(300)]
     docs = documents(spark, clean + noisy[:3]).selectExpr("doc_id", "text", "'en' lang", "'web' source").unionAll(
