@@ -31,10 +31,16 @@ def drop_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every near-duplicate group; rows without an id stay."""
-    found = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    kept = docs.dropDuplicates(["doc_id"]).join(found, F.col("doc_id") == F.col("first_id"), "left_semi")
-    return kept.unionAll(docs.where("doc_id IS NULL"))
+    """The first document of every near-duplicate group; rows without an id stay.
+
+    Groups go by id and text together, so different texts that share an id are documents of their own.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    ids = docs.where("doc_id IS NOT NULL").select(key.alias("key"), "doc_id").distinct()
+    first = groups.join(ids, "key").groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    kept = docs.where("doc_id IS NOT NULL").withColumn("key", key).join(first, "key", "left_semi").dropDuplicates(["key"])
+    return kept.select(*docs.columns).unionAll(docs.where("doc_id IS NULL"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import one_of_each_group
 from loanlens.llm import line_dedup
 from loanlens.llm.chat_format import conversation_digests, format_conversations, read_back
 from loanlens.llm.components import connected_components
@@ -89,6 +90,13 @@ def test_fingerprints_and_groups_match_brute_force(spark):
     assert [rows[i]["component_id"] for i in range(len(texts))] == group
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = [prose(1, 150), prose(2, 150), prose(1, 150), prose(3, 150)]
+    docs = documents(spark, texts).selectExpr("IF(doc_id = 1, 0, doc_id) AS doc_id", "text", "lang")
+    kept = one_of_each_group(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(0, texts[0]), (0, texts[1]), (3, texts[3])])
+
+
 def test_repeated_passages_match_brute_force(spark):
     shared = prose(9, 12)
     texts = [prose(i, 30) for i in range(12)] + [f"{prose(50, 9)} {shared} {prose(51, 9)}", f"{shared} é", shared[5:70], "ab" * 90, "ab" * 20 + "c", None]
