@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.session import materialized, run_dir
+
 BUCKET = "_bucket"
 
 
@@ -119,6 +121,25 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], sums: dict[st
     return joined.select(*out_cols)
 
 
+def number_rows(df: DataFrame, by: list[str], order: list[str | Column], work_dir: str | None = None) -> DataFrame:
+    """``df`` with ``row_no``, each row's place in its ``by`` group from 0, and ``group_rows``, the rows of the group.
+
+    Rows are sorted into ranges of ``by`` and ``order`` together, so a group of any size spreads over many tasks. The
+    sorted rows are written once, because only then do their places stay the same whenever they are read; the
+    rest is a sum over one small row per group and range. Nulls come first, and rows
+    that are equal in ``order`` get places in no particular order.
+    """
+    ranges = [*[F.col(c).asc_nulls_first() for c in by], *order]
+    ranged = df.repartitionByRange(*ranges).sortWithinPartitions(*ranges).withColumn("_at", F.monotonically_increasing_id())
+    placed = materialized(ranged, work_dir or run_dir(df.sparkSession, "numbered"), "rows").withColumn("_range", F.shiftright("_at", 33))
+    parts = placed.groupBy(*by, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*by, "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+                         F.sum("_n").over(Window.partitionBy(*by)).alias("group_rows"))
+    return join_null_safe(placed, parts, [*by, "_range"]).select(
+        *df.columns, (F.col("_at") + F.col("_shift")).alias("row_no"), "group_rows")
+
+
 def score_table(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
     """Positives, negatives and rows per group and distinct score.
 
