@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +47,15 @@ def word_count(text: Column) -> Column:
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def slices(sizes: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Row ranges of a batch whose sizes add up to about ``limit``; a larger row may stand alone."""
+    if len(sizes):
+        edges = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+        yield from zip([0, *edges.tolist()], [*edges.tolist(), len(sizes)])
+
+
+def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """first, first + 1, ... for each pair of first and size, one after the other."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from loanlens.llm.common import read_table, tokenizer_file
 from loanlens.llm.fingerprint_dedup import near_duplicates
 from loanlens.llm.line_dedup import line_report
+from loanlens.llm.phrase_mining import mine_phrases
 from loanlens.llm.quality_classifier import score_quality
 from loanlens.llm.quality_rules import judge_quality
 from loanlens.llm.repeated_passages import remove_repeated_passages
 from loanlens.llm.source_mix import mix_table
 from loanlens.llm.subword_sampling import decode_pieces, sample_segmentations
+from loanlens.llm.token_files import read_token_files, write_token_files
 from loanlens.llm.url_trust import UrlRule, judge_urls
 from loanlens.llm.vector_search import nearest_neighbours
+from loanlens.session import run_dir
 
 URL_RULES = [UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"),
              UrlRule("block", "net", "/es/"), UrlRule("block", "net", "/fr/")]
@@ -71,3 +74,15 @@ def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines of every document that repeat a similar line kept elsewhere."""
     return line_report(read_table(spark, base_dir, "documents"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words come together most against chance."""
+    return mine_phrases(read_table(spark, base_dir, "documents"))
+
+
+def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from compressed token files."""
+    folder = run_dir(spark, "token_files")
+    write_token_files(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, folder=folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
