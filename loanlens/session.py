@@ -71,3 +71,9 @@ def materialized(df, work_dir: str | None, name: str):
     path = os.path.join(work_dir, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself earlier in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
