@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import ranges, slices
+from loanlens.session import remove_own_dir
 
 #: Longest code, unless there are too many ids for it. The decoding table has two to this power entries.
 LONGEST = 20
@@ -77,8 +78,8 @@ class TextEncoder:
         plain = list(set(keys).difference(first, odd))
         found = self._encode([k[1:] for k in first] + [" " + k for k in odd])
         sizes = [np.array([len(x) for x in found], np.int64)]
-        for a in range(0, len(plain), 5_000):  # as one text, which is faster; each word ends where its bytes end
-            some = plain[a:a + 5_000]
+        for a in range(0, len(plain), 200):  # as one text, which is faster; each word ends where its bytes end
+            some = plain[a:a + 200]
             ids, = self._encode([" " + " ".join(some)])
             ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(k.encode()) + 1 for k in some])) + 1
             found.append(ids)
@@ -294,8 +295,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     code = HuffmanCode(counts["token"].to_numpy(np.int64), bits)
     spark.createDataFrame(pa.table({"token": code.tokens.astype(np.int64), "bits": code.bits.astype(np.int32)})).coalesce(1).write.parquet(f"{folder}/code")
     order = ["doc_id", "n_tokens", F.xxhash64("payload")]  # the last two spread rows that share an id
-    in_order = _packed(encoded, code).repartitionByRange(*order).sortWithinPartitions(*order)
+    _packed(encoded, code).write.option("compression", "none").parquet(f"{folder}/packed")
+    remove_own_dir(spark, f"{folder}/encoded")
+    in_order = spark.read.parquet(f"{folder}/packed").repartitionByRange(*order).sortWithinPartitions(*order)
     _numbered(in_order).write.option("compression", "none").parquet(f"{folder}/documents")
+    remove_own_dir(spark, f"{folder}/packed")
     sums = spark.read.parquet(f"{folder}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per written part
     sums.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")).write.parquet(f"{folder}/parts")
