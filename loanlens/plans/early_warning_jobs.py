@@ -205,7 +205,7 @@ def run_ews_revolving(spark: SparkSession, base_dir: str, out_dir: str,
     ew.revolving_alert_flags(store.curated(), rule).write.mode("overwrite").parquet(flags_path)
     monitor_path = os.path.join(out_dir, "monitor")
     ew.revolving_monitor(spark.read.parquet(flags_path)).write.mode("overwrite").parquet(monitor_path)
-    return {"state": store.state_path, "flags": flags_path, "monitor": monitor_path}
+    return {"state": store.table.root, "flags": flags_path, "monitor": monitor_path}
 
 
 def ews_revolving(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -227,7 +227,7 @@ def run_ews_fixed_term(spark: SparkSession, base_dir: str, out_dir: str,
         "overwrite").parquet(monitor_path)
     watchlist_path = os.path.join(out_dir, "watchlist")
     ew.latest_watchlist(flags).write.mode("overwrite").parquet(watchlist_path)
-    return {"state": store.state_path, "flags": flags_path, "monitor": monitor_path,
+    return {"state": store.table.root, "flags": flags_path, "monitor": monitor_path,
             "watchlist": watchlist_path}
 
 

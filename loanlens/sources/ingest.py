@@ -10,25 +10,24 @@ Keeping the latest version is one shuffle on the record id with a
 limit before the exchange, so copies are dropped map-side. Record ids are
 near-unique, so the shuffle has no hot key.
 
-The curated state is written as Parquet bucketed into ``n_buckets`` folders by
-a hash of the id. A merge rewrites only the buckets that the new rows touch,
-and because "latest version wins" is idempotent, re-running a merge after a
-crash gives the same table as running it once.
+The curated state is a :class:`~loanlens.sources.snapshots.SnapshotTable`. A
+merge rewrites only the buckets that the new rows touch and publishes them in
+one step, and because "latest version wins" is idempotent, re-running a merge
+after a crash gives the same table as running it once.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.sources import tables
+from loanlens.sources.snapshots import SnapshotTable
 
 RULE_COL = "failed_rule"
-BUCKET_COL = "id_bucket"
 
 
 @dataclass(frozen=True)
@@ -52,9 +51,11 @@ def _negative(c: str) -> Column:
 
 
 def statement_rules() -> list[Rule]:
-    """Rules for a card statement, in the order they are reported."""
+    """Rules for a card statement, in the order they are reported.
+
+    A negative balance is a credit balance, which is valid.
+    """
     return [
-        Rule("negative_balance", _negative("balance")),
         Rule("negative_min_due", _negative("min_due")),
         Rule("negative_credit_limit", _negative("credit_limit")),
         Rule("missed_payment_not_0_1", _not_in("missed_payment", (0, 1))),
@@ -94,16 +95,12 @@ def loan_month_feed() -> Feed:
     return Feed("loan_months", "record_id", "loaded_at", tuple(loan_month_rules()))
 
 
-def latest_versions(df: DataFrame, key: str, version: str = "loaded_at",
-                    partition_by: list[str] | None = None) -> DataFrame:
+def latest_versions(df: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
     Rows equal in key and version are copies, so any of them may be kept.
-    ``partition_by`` may add columns that are functions of the key (such as
-    its storage bucket), so that a table already partitioned by them is not
-    shuffled again.
     """
-    w = Window.partitionBy(*(partition_by or []), key).orderBy(F.col(version).desc())
+    w = Window.partitionBy(key).orderBy(F.col(version).desc())
     return (df.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn"))
 
@@ -116,9 +113,9 @@ def tag_failed_rule(df: DataFrame, rules: tuple[Rule, ...] | list[Rule]) -> Data
     return df.withColumn(RULE_COL, expr)
 
 
-def curate(df: DataFrame, feed: Feed, partition_by: list[str] | None = None) -> DataFrame:
+def curate(df: DataFrame, feed: Feed) -> DataFrame:
     """Latest version per key, tagged with its first broken rule."""
-    return tag_failed_rule(latest_versions(df, feed.key, feed.version, partition_by), feed.rules)
+    return tag_failed_rule(latest_versions(df, feed.key, feed.version), feed.rules)
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
@@ -142,41 +139,22 @@ def ingest_frame(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
 class CuratedStore:
     """Latest-version state of one feed under ``root``, with upsert.
 
-    Layout: ``root/state/id_bucket=<b>/part-*.parquet`` holds every latest
-    version with its ``failed_rule``; ``curated`` and ``quarantine`` are
-    views of it. ``root/staging/<run>`` holds merged buckets before they
-    replace the live ones.
+    The state holds every latest version with its ``failed_rule``; ``curated``
+    and ``quarantine`` are views of it. Rows lie in buckets of ``bucket_key``,
+    the feed's key unless another column fixes where all versions of a record
+    belong (a statement never changes its card).
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed,
-                 n_buckets: int | None = None, schema=None, bucket_key: str | None = None) -> None:
-        self.spark = spark
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, n_buckets: int | None = None,
+                 schema: T.StructType | None = None, bucket_key: str | None = None) -> None:
         self.feed = feed
-        # one bucket per shuffle partition by default: a merge rewrites only
-        # the buckets its rows touch, so more buckets mean smaller rewrites
-        self.n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        self.state_path = os.path.join(root, "state")
         self.schema = schema if schema is not None else tables.SCHEMAS[feed.table]
-        self.bucket_key = bucket_key or feed.key
-
-    def _bucket(self) -> Column:
-        return bucket_of(self.bucket_key, self.n_buckets)
-
-    def _has_state(self) -> bool:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.state_path)
-        fs = path.getFileSystem(conf)
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.state_path, "_SUCCESS"))
+        tagged = T.StructType([*self.schema.fields, T.StructField(RULE_COL, T.StringType())])
+        self.table = SnapshotTable(spark, root, tagged, bucket_key or feed.key, n_buckets)
 
     def state(self) -> DataFrame:
         """Every latest version with its rule tag (empty before the first run)."""
-        cols = [f.name for f in self.schema.fields] + [RULE_COL]
-        if not self._has_state():
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn(RULE_COL, F.lit(None).cast("string")).select(cols)
-        return self.spark.read.parquet(self.state_path).select(cols)
+        return self.table.read()
 
     def curated(self) -> DataFrame:
         return valid_rows(self.state())
@@ -184,52 +162,17 @@ class CuratedStore:
     def quarantine(self) -> DataFrame:
         return quarantined_rows(self.state())
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame) -> list[int]:
         """Upsert raw rows: the latest version per key wins, copies count once.
 
-        Only the buckets that ``batch`` touches are read and rewritten. The
-        merged buckets are first written to a staging folder and then replace
-        the live buckets with a dynamic partition overwrite, so the live table
-        is never read and written by the same job.
+        Only the buckets that ``batch`` touches are read and rewritten; they are returned.
         """
         cols = [f.name for f in self.schema.fields]
-        fresh = batch.select(cols).withColumn(BUCKET_COL, self._bucket())
-        if not self._has_state():
-            self._curate_by_bucket(fresh).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(
-                self.state_path)
-            return
-        touched = fresh.select(BUCKET_COL).distinct()
-        live = (self.spark.read.parquet(self.state_path)
-                .join(F.broadcast(touched), BUCKET_COL, "left_semi")
-                .select(cols + [BUCKET_COL]))
-        merged = self._curate_by_bucket(live.unionByName(fresh))
-        staging = os.path.join(self.root, "staging", uuid.uuid4().hex)
-        merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        with_dynamic_overwrite(self.spark, lambda: (
-            staged.select(cols + [RULE_COL, BUCKET_COL]).write.mode("overwrite")
-            .partitionBy(BUCKET_COL).parquet(self.state_path)))
-
-    def _curate_by_bucket(self, rows: DataFrame) -> DataFrame:
-        """Latest versions with one shuffle by bucket, which also groups the write by bucket."""
-        clustered = rows.repartition(self.n_buckets, BUCKET_COL)
-        return curate(clustered, self.feed, partition_by=[BUCKET_COL])
-
-
-def bucket_of(column: str, n_buckets: int) -> Column:
-    """Stable bucket of a key: ``pmod(xxhash64(key), n_buckets)``."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(n_buckets)).cast("int")
-
-
-def with_dynamic_overwrite(spark: SparkSession, action) -> None:
-    """Run a write with dynamic partition overwrite, then restore the mode."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        action()
-    finally:
-        spark.conf.set(key, old)
+        fresh = batch.select(cols)
+        touched = self.table.buckets_of(fresh)
+        merged = self.table.read(touched).select(cols).unionByName(fresh)
+        self.table.replace(curate(merged, self.feed), touched)
+        return touched
 
 
 def run_batch_ingest(spark: SparkSession, base_dir: str, feed: Feed, out_dir: str,
