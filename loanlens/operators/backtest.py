@@ -184,6 +184,37 @@ def error_kpis(monthly: DataFrame, actual: str, pred: str, months_col: Column |
                        F.avg(e).alias("bias"), n_months.cast("long").alias("n_months"))
 
 
+def grouped_weighted_backtest(df: DataFrame, dimensions: dict[str, Column], month: str, y: str, p: str, w: str,
+                              alpha: float = 0.05) -> DataFrame:
+    """``weighted_backtest`` with the Wilson interval of the actual rate, for every value of every dimension.
+
+    One pass of grouping sets serves all of them: ``dimension``, ``value`` (null
+    is a value), ``month``, and the rows of all groups together as dimension ``all``.
+    """
+    names = list(dimensions)
+    keyed = df.select(month, y, p, w, *[c.alias(f"_d{i}") for i, c in enumerate(dimensions.values())])
+    keys = [F.col(f"_d{i}") for i in range(len(names))]
+    sets = [[F.col(month), k] for k in keys] + [[F.col(month)]]
+    m = keyed.groupingSets(sets, F.col(month), *keys).agg(
+        *[F.grouping(k).alias(f"_out{i}") for i, k in enumerate(keys)],
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(finite(w)), F.lit(0.0)).alias("exposure"),
+        wmean(p, w).alias("pred_bad_rate"), wmean(y, w).alias("actual_bad_rate"))
+    dimension = F.coalesce(*[F.when(F.col(f"_out{i}") == 0, name) for i, name in enumerate(names)], F.lit("all"))
+    out = m.select(dimension.alias("dimension"), F.coalesce(*keys).alias("value"), month, "n", "exposure", "pred_bad_rate", "actual_bad_rate",
+                   (F.col("pred_bad_rate") - F.col("actual_bad_rate")).alias("error"))
+    ci = wilson_columns(F.col("n"), F.col("actual_bad_rate"), F.col("pred_bad_rate"), wilson_z(alpha))
+    return out.withColumns({c: ci[c] for c in ("actual_ci_lower", "actual_ci_upper", "pred_in_actual_ci")})
+
+
+def pocket_kpis(monthly: DataFrame) -> DataFrame:
+    """Forecast KPIs and interval coverage per ``dimension`` and ``value``, over months with both rates."""
+    e = F.col("error")
+    return monthly.groupBy("dimension", "value").agg(
+        F.sum("n").alias("n"), F.sum("exposure").alias("exposure"), F.count(e).alias("n_months"), F.avg(F.abs(e)).alias("mae"),
+        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(e).alias("bias"),
+        F.avg(F.when(e.isNotNull(), F.col("pred_in_actual_ci").cast("double"))).alias("ci_coverage_rate"))
+
+
 def bias_verdict(bias: Column, neutral: float = 0.0005) -> Column:
     return (F.when(bias.isNull(), F.lit(None).cast("string"))
             .when(F.abs(bias) < neutral, "neutral").when(bias > 0, "over").otherwise("under"))

@@ -20,7 +20,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import clip, finite
@@ -52,12 +52,22 @@ def _seeded_rank(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
 
 def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.2,
                      seed: int = 42) -> DataFrame:
-    """Add ``fold`` ('train' or 'test'): per class, the ``round(m * test_share)``
-    rows with the smallest seeded hash of the key go to test."""
+    """Add ``fold`` ('train' or 'test'): per class, the rows with the smallest
+    seeded hash of the key go to test.
+
+    All classes together give ``round(n * test_share)`` test rows. Each class
+    gives its share rounded down, and those with the largest remainders one more.
+    """
     r = _seeded_rank(df, key, label, seed)
-    n_test = F.bround(F.col("_class_n") * F.lit(test_share), 0)
-    return r.withColumn("fold", F.when(F.col("_rank") <= n_test, "test").otherwise("train")).drop(
-        "_h", "_rank", "_class_n")
+    share = F.round(F.col("_m") * F.lit(test_share), 9)
+    classes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_m")).withColumn("_whole", F.floor(share))
+    every = Window.partitionBy()  # one row per class
+    order = every.orderBy((share - F.col("_whole")).desc(), label)
+    missing = F.bround(F.round(F.sum("_m").over(every) * F.lit(test_share), 9), 0) - F.sum("_whole").over(every)
+    quota = classes.select(F.col(label).alias("_class"), (F.col("_whole") + F.when(F.row_number().over(order) <= missing, 1).otherwise(0)).alias("_n_test"))
+    with_quota = r.join(F.broadcast(quota), F.col(label).eqNullSafe(F.col("_class")))
+    return with_quota.withColumn("fold", F.when(F.col("_rank") <= F.col("_n_test"), "test").otherwise("train")).drop(
+        "_h", "_rank", "_class_n", "_class", "_n_test")
 
 
 def assign_folds(df: DataFrame, key: str, label: str, k: int = 3, seed: int = 42,
@@ -222,6 +232,13 @@ def hold_out_metrics(scored: DataFrame, fold: str, p: str, y: str, threshold: fl
     return rs.join(cm, fold).select(fold, "n", "n_pos", "auc", "gini", "ks", "accuracy", "tp", "fp", "tn", "fn")
 
 
+def coefficients(spark, model: PipelineModel, features: list[str]) -> DataFrame:
+    """``feature`` and ``coefficient`` of a fitted logistic model, the intercept first."""
+    fitted = model.stages[-1]
+    rows = [("intercept", float(fitted.intercept)), *zip(features, map(float, fitted.coefficients.toArray()))]
+    return spark.createDataFrame(rows, "feature string, coefficient double")
+
+
 def feature_importance(model: PipelineModel, features: list[str], spark, top: int = 20) -> DataFrame:
     """Impurity importances of the fitted trees (sum to 1), largest first, top ``top``."""
     imp = model.stages[-1].featureImportances.toArray().tolist()

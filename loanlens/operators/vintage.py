@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.operators.cumulative import attach_row
+
 
 def _consecutive_months(prev: Column, cur: Column) -> Column:
     return F.add_months(F.trunc(prev, "month"), 1) == F.trunc(cur, "month")
@@ -81,3 +83,27 @@ def vintage_curves(panel: DataFrame, *, entity: str, date_col: str, defaulted: C
     return curve.withColumn("cum_defaults", F.sum("new_defaults").over(w)).select(
         "vintage_month", "left_censored", "months_on_book", "n_loans", "new_defaults", "cum_defaults",
         (F.col("cum_defaults") / F.col("n_loans")).alias("cum_default_rate"))
+
+
+def delinquency_target(months: DataFrame, *, entity: str, date_col: str, dpd_col: str, dpd: int = 90, window: int = 12) -> DataFrame:
+    """Per entity: did it reach ``dpd`` days past due within its first ``window`` months on book?
+
+    Months are calendar months from the entity's first record on, with or without records. ``bad_flag`` is null where that
+    cannot be known: the first record lies in the table's first month (``left_censored``, the loan may be older), or
+    the table ends before the window does and nothing bad was seen yet.
+    """
+    month = F.year(date_col) * 12 + F.month(date_col)
+    panel = months.select(entity, month.alias("_m"), F.col(dpd_col).alias("_d")).filter(F.col("_m").isNotNull())
+    first = F.min("_m").over(Window.partitionBy(entity))
+    number = F.col("_m") - F.col("_first") + 1
+    per = panel.withColumn("_first", first).groupBy(entity).agg(
+        F.first("_first").alias("_first"), F.max(F.when(number <= window, F.col("_d"))).alias("_worst"),
+        F.min(F.when(F.col("_d") >= dpd, number)).alias("_hit"))
+    out = attach_row(per, panel.agg(F.min("_m").alias("_from"), F.max("_m").alias("_to")))
+    censored = F.col("_first") == F.col("_from")
+    bad = (F.when(censored, F.lit(None)).when(F.col("_hit") <= window, 1)
+           .when(F.col("_to") - F.col("_first") + 1 >= window, 0))
+    year = F.floor((F.col("_first") - 1) / 12).cast("int")
+    return out.select(entity, F.make_date(year, F.col("_first") - year * 12, F.lit(1)).alias("first_month"),
+                      F.when(censored, 1).otherwise(0).alias("left_censored"), F.col("_worst").alias(f"worst_dpd_{window}m"),
+                      F.col("_hit").alias(f"first_{dpd}_month"), bad.cast("int").alias("bad_flag"))

@@ -15,11 +15,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import clean_label
+from loanlens.functions.columns import clean_label, finite
 from loanlens.operators import early_warning as ew
-from loanlens.operators import vintage
+from loanlens.operators import modeling, ranking, vintage
 from loanlens.operators.rolling import RollingSpec, add_lag, add_rolling_features
-from loanlens.session import run_dir
+from loanlens.session import materialized, run_dir
 from loanlens.sources import ingest, tables
 
 
@@ -144,14 +144,16 @@ def dpd_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 # Flags, monitors, watchlist, ladder.
 
 
-def revolving_alert_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Features and alert flag of every complete revolving statement."""
-    return ew.revolving_alert_flags(latest_statements(spark, base_dir))
+def revolving_alert_flags(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Features and alert flag of every complete revolving statement, written to ``out_dir/flags``."""
+    return materialized(ew.revolving_alert_flags(latest_statements(spark, base_dir)),
+                        out_dir or run_dir(spark, "revolving_alert_flags"), "flags")
 
 
-def revolving_alert_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly alert rate and later default rate of revolving cards."""
-    return ew.revolving_monitor(revolving_alert_flags(spark, base_dir))
+def revolving_alert_monitor(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly alert rate and later default rate of revolving cards, written to ``out_dir/monitor``."""
+    out_dir = out_dir or run_dir(spark, "revolving_alert_monitor")
+    return materialized(ew.revolving_monitor(revolving_alert_flags(spark, base_dir, out_dir)), out_dir, "monitor")
 
 
 def alert_monitor_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,9 +161,10 @@ def alert_monitor_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return ew.revolving_monitor(revolving_alert_flags(spark, base_dir), approx_rsd=0.01)
 
 
-def fixed_term_alert_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Features, DPD transition and alert flag of every complete loan month."""
-    return ew.fixed_term_alert_flags(latest_loan_months(spark, base_dir))
+def fixed_term_alert_flags(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Features, DPD transition and alert flag of every complete loan month, written to ``out_dir/flags``."""
+    return materialized(ew.fixed_term_alert_flags(latest_loan_months(spark, base_dir)),
+                        out_dir or run_dir(spark, "fixed_term_alert_flags"), "flags")
 
 
 def fixed_term_alert_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,3 +264,45 @@ def vintage_curves(spark: SparkSession, base_dir: str, default_dpd: int = 90) ->
     months = ingest.ingest_frame(spark, base_dir, ingest.loan_month_feed())
     return vintage.vintage_curves(months, entity="loan_id", date_col="as_of_date",
                                   defaulted=F.col("dpd_bucket") >= default_dpd)
+
+
+def target_3at12(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether each instalment loan fell three instalments behind within its first 12 months on book, from
+    curated loan months; written to ``out_dir/target``."""
+    months = ingest.ingest_frame(spark, base_dir, ingest.loan_month_feed())
+    target = vintage.delinquency_target(months, entity="loan_id", date_col="as_of_date", dpd_col="dpd_bucket")
+    return materialized(target, out_dir or run_dir(spark, "target_3at12"), "target")
+
+
+# ---------------------------------------------------------------------------
+# Behaviour scorecard.
+
+
+def behaviour_scorecard(spark: SparkSession, base_dir: str, out_dir: str | None = None, train_until: str = "2023-12-31",
+                        test_from: str = "2024-04-01") -> DataFrame:
+    """Default model on the cards' early-warning features, judged out of time against the rule-based alert.
+
+    The model is fitted on labelled statements up to ``train_until`` and tested on those from ``test_from`` on; with a
+    three-month outcome, a gap of three months keeps test outcomes out of the fit. Written to ``out_dir``:
+    ``scored`` (every flagged statement with its default probability), ``coefficients`` and the returned ``metrics``.
+    """
+    out_dir = out_dir or run_dir(spark, "behaviour_scorecard")
+    features, label = ew.REVOLVING_FEATURES, "default_next_3m"
+    flags = revolving_alert_flags(spark, base_dir, out_dir)
+    for c in features:
+        flags = flags.filter(finite(c).isNotNull())
+    labelled = F.col(label).isNotNull()
+    fold = (F.when(labelled & (F.col("statement_date") <= F.lit(train_until).cast("date")), "train")
+            .when(labelled & (F.col("statement_date") >= F.lit(test_from).cast("date")), "test"))
+    rows = modeling.prepare(flags.withColumn("fold", fold), label)
+    train = rows.filter(F.col("fold") == "train")
+    model = modeling.pipeline(features, modeling.logistic(train.count())).fit(train)
+    materialized(modeling.coefficients(spark, model, features), out_dir, "coefficients")
+    scored = materialized(modeling.score(model, rows, features, proba_col="default_proba").drop("label", "pred_flag"), out_dir, "scored")
+    judged = scored.filter(F.col("fold").isNotNull())
+    by_model = ranking.ranking_summary(judged, ["fold"], "default_proba", label)
+    by_rule = ranking.ranking_summary(judged, ["fold"], "alert", label).select("fold", F.col("auc").alias("alert_auc"))
+    both_classes = (F.col("n_pos") > 0) & (F.col("n_pos") < F.col("n"))
+    metrics = by_model.join(by_rule, "fold").select(
+        "fold", "n", "n_pos", "auc", "gini", F.when(both_classes, F.col("ks")).alias("ks"), "alert_auc")
+    return materialized(metrics, out_dir, "metrics")

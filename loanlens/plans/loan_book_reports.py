@@ -14,6 +14,7 @@ from loanlens.functions.columns import month_start
 from loanlens.operators import backtest as bt
 from loanlens.operators import binning, ranking
 from loanlens.operators.cumulative import join_null_safe
+from loanlens.session import materialized, run_dir
 from loanlens.sources import tables
 
 MODEL_FEATURES = ["bureau_score", "dti", "income", "revolving_util", "age_months",
@@ -143,6 +144,16 @@ def ci_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.avg(F.when(lab, F.col("pred_in_actual_ci").cast("double"))).alias("ci_coverage_labelled"))
 
 
+def weak_pockets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where the default model fails: exposure-weighted forecast KPIs of every segment, channel, region and employment group
+    on labelled test loans. The monthly table behind them is written to ``out_dir/monthly``."""
+    rows = _monthly(spark, base_dir).filter((F.col("dataset_split") == "test") & F.col("bad_flag").isNotNull())
+    channel = F.regexp_replace(F.regexp_replace(F.lower("channel"), "-", ""), r"^\s+|\s+$", "")
+    dimensions = {"segment": F.col("segment"), "channel": channel, "region_code": F.col("region_code"), "employment": F.col("employment")}
+    monthly = bt.grouped_weighted_backtest(rows, dimensions, "month", "bad_flag", "champion_score", "exposure")
+    return bt.pocket_kpis(materialized(monthly, out_dir or run_dir(spark, "weak_pockets"), "monthly"))
+
+
 def report_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export text of the monthly back-test: YYYY-MM and percent strings."""
     return bt.report_table(monthly_backtest(spark, base_dir), "month",

@@ -46,10 +46,7 @@ def logistic_benchmark(spark: SparkSession, base_dir: str, out_dir: str | None =
     train = rows.filter(F.col("dataset_split") == "train")
     n_train = train.count()
     model = modeling.pipeline(FEATURES, modeling.logistic(n_train)).fit(train)
-    lr = model.stages[-1]
-    coefs = [("intercept", float(lr.intercept))] + list(zip(FEATURES, map(float, lr.coefficients.toArray())))
-    spark.createDataFrame(coefs, "feature string, coefficient double").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "coefficients"))
+    modeling.coefficients(spark, model, FEATURES).write.mode("overwrite").parquet(os.path.join(out_dir, "coefficients"))
     scored = modeling.score(model, rows, FEATURES)
     scored_path = os.path.join(out_dir, "scored")
     scored.select(KEY, "dataset_split", LABEL, "pred_proba").write.mode("overwrite").parquet(scored_path)

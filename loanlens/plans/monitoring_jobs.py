@@ -7,6 +7,7 @@ known). Every job compares the two with the cohort as the side tag.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +48,10 @@ def _categorical_long(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift.long_categorical(applications(spark, base_dir), "cohort", CATEGORICAL)
 
 
-def load_periods(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows, nulls after entry and non-finite source values per cohort and column."""
+def load_periods(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both cohorts to ``out_dir/periods``, non-finite values as null, and count
+    rows, nulls after entry and non-finite source values per cohort and column."""
+    write_periods(spark, base_dir, out_dir or run_dir(spark, "load_periods"))
     raw = tables.read_table(spark, base_dir, "applications").filter(F.col("cohort").isin(*SIDES))
     cols = [c for c in raw.columns if c not in ("application_id", "cohort")]
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -220,12 +223,6 @@ def live_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_performance_of(applications(spark, base_dir))
 
 
-def monitoring_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The monitoring report over both cohorts of the applications extract; the
-    value histograms it reads are written below ``out_dir``."""
-    return monitoring_report_of(applications(spark, base_dir), out_dir or run_dir(spark, "monitoring_report"))
-
-
 def run_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_date: str) -> str:
     """Write the cleaned periods and the report for ``run_date`` (a ``run_date`` partition).
 
@@ -239,9 +236,8 @@ def run_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_date: s
     return path
 
 
-def monitoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The monitoring run end to end; returns the report it wrote for today."""
-    import datetime as dt
-    run_date = dt.date.today().isoformat()
+def monitoring_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
+    """The monitoring run end to end: both periods, and the report for ``run_date`` (default today), which is returned."""
+    run_date = run_date or datetime.date.today().isoformat()
     path = run_monitoring(spark, base_dir, out_dir or run_dir(spark, "monitoring"), run_date)
     return spark.read.parquet(path).filter(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")

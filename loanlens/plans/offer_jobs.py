@@ -105,29 +105,27 @@ def auc_by_bin(spark: SparkSession, base_dir: str, n_bins: int = 10, out_dir: st
     return per_bin.unionByName(glob)
 
 
-def _recalibrate(spark: SparkSession, base_dir: str, mode: str, param: str) -> DataFrame:
-    df = offers(spark, base_dir)
-    rs = ranges(spark, base_dir)
-    params = calibration.fit(spark, df, rs, mode, "apr", "p_hat", "take_up")
-    adjusted = calibration.apply(df, params, rs, mode, "apr", "p_hat")
-    return adjusted.select("offer_id", "range_name", param, "p_adj")
+def _recalibrate(spark: SparkSession, base_dir: str, mode: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The fitted parameters per range and all offers adjusted by them, written to ``out_dir`` as ``params`` and ``adjusted``."""
+    out_dir = out_dir or run_dir(spark, f"recalibrate_{mode}")
+    df, rs = offers(spark, base_dir), ranges(spark, base_dir)
+    params = materialized(calibration.fit(spark, df, rs, mode, "apr", "p_hat", "take_up"), out_dir, "params")
+    return params, materialized(calibration.apply(df, params, rs, mode, "apr", "p_hat"), out_dir, "adjusted")
 
 
-def recalibrate_mean_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+def recalibrate_mean_scale(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scale take-up probabilities per APR range to the range's observed rate."""
-    return _recalibrate(spark, base_dir, "mean_scale", "k")
+    return _recalibrate(spark, base_dir, "mean_scale", out_dir)[1].select("offer_id", "range_name", "k", "p_adj")
 
 
-def recalibrate_logit_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+def recalibrate_logit_shift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shift take-up log-odds per APR range by the observed-minus-predicted gap."""
-    return _recalibrate(spark, base_dir, "logit_shift", "delta")
+    return _recalibrate(spark, base_dir, "logit_shift", out_dir)[1].select("offer_id", "range_name", "delta", "p_adj")
 
 
-def recalibrate_platt(spark: SparkSession, base_dir: str) -> DataFrame:
+def recalibrate_platt(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Platt scaling per APR range: the fitted intercept and slope of each range."""
-    df = offers(spark, base_dir)
-    params = calibration.fit(spark, df, ranges(spark, base_dir), "platt", "apr", "p_hat", "take_up")
-    return params.select("range_name", "n", "a", "b")
+    return _recalibrate(spark, base_dir, "platt", out_dir)[0].select("range_name", "n", "a", "b")
 
 
 def run_takeup_recalibration(spark: SparkSession, base_dir: str, out_dir: str,

@@ -85,7 +85,7 @@ def test_report_ranks_every_feature(spark, sf001):
 
 def test_monitoring_run_from_written_periods_equals_the_report(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    written = rows_of(mj.monitoring_job(spark, sf001, out))
+    written = rows_of(mj.monitoring_report(spark, sf001, out))
     direct = rows_of(mj.monitoring_report(spark, sf001))
     assert len(written) == len(direct)
     for w, d in zip(written, direct):

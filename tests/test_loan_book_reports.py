@@ -41,6 +41,7 @@ ORACLE_JOBS = {
     "metric_stability": lb.metric_stability,
     "reliability_bins": lb.reliability_bins,
     "model_comparison": lb.model_comparison,
+    "weak_pockets": lb.weak_pockets,
 }
 
 
@@ -49,7 +50,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_matches(ORACLE_JOBS[name](spark, sf001), sql.load(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["monthly_backtest", "top_fraction_lift", "segment_backtest", "reliability_bins"])
+@pytest.mark.parametrize("name", ["monthly_backtest", "top_fraction_lift", "segment_backtest", "reliability_bins", "weak_pockets"])
 def test_odd_tables(spark, odd, name):
     assert_matches(ORACLE_JOBS[name](spark, odd), sql.load(name), odd)
 
@@ -144,3 +145,15 @@ def test_a_missing_column_fails_its_check(spark, sf0001, tmp_path):
     book.drop("apr").write.parquet(str(tmp_path / "loan_book.parquet"))
     failing = {r["check"]: r["failing"] for r in lb.input_checks(spark, str(tmp_path)).collect()}
     assert failing["required_columns"] == 1
+
+
+def test_every_pocket_equals_a_run_of_its_own(spark, sf001, tmp_path):
+    lb.weak_pockets(spark, sf001, str(tmp_path))
+    monthly = spark.read.parquet(str(tmp_path / "monthly"))
+    rows = lb.loan_book(spark, sf001).filter("dataset_split = 'test' AND bad_flag IS NOT NULL").withColumn("month", F.trunc("written_date", "month"))
+    for column, value in (("segment", None), ("region_code", rows.first()["region_code"])):
+        alone = bt.weighted_backtest(rows.filter(F.col(column).eqNullSafe(F.lit(value))), "month", "bad_flag", "champion_score", "exposure")
+        mine = monthly.filter((F.col("dimension") == column) & F.col("value").eqNullSafe(F.lit(value))).select("month", "n", "pred_bad_rate", "actual_bad_rate", "error")
+        expected, got = sorted(alone.drop("abs_error").collect()), sorted(mine.collect())
+        assert len(got) == len(expected) > 0
+        assert all(close(a, b) for x, y in zip(got, expected) for a, b in zip(x, y))

@@ -112,3 +112,12 @@ def test_equal_width_edges_end_at_the_maximum(spark):
     df = spark.createDataFrame([(k, v) for k, top in enumerate(tops) for v in (0.03, top)], "g long, v double")
     edges = {r["g"]: r[EDGES] for r in uniform_edges(df, ["g"], "v", 10).collect()}
     assert all(edges[k][0] == 0.03 and edges[k][10] == top for k, top in enumerate(tops))
+
+
+def test_recalibrations_keep_their_parameters_and_all_adjusted_offers(spark, sf0001, tmp_path):
+    for job, name in ((oj.recalibrate_mean_scale, "k"), (oj.recalibrate_logit_shift, "delta"), (oj.recalibrate_platt, "a")):
+        folder = tmp_path / name
+        job(spark, sf0001, str(folder))
+        params, adjusted = (spark.read.parquet(str(folder / t)) for t in ("params", "adjusted"))
+        assert params.filter(F.col(name).isNotNull()).count() == params.count() > 0
+        assert adjusted.count() == oj.offers(spark, sf0001).count() and adjusted.filter("p_adj IS NULL AND p_hat IS NOT NULL").count() == 0
