@@ -87,7 +87,7 @@ def side_totals(long: DataFrame) -> DataFrame:
                                        _rows_where(_is_cur(), w).alias("cur_total"))
 
 
-def _contribution(b: Column, c: Column) -> Column:
+def psi_term(b: Column, c: Column) -> Column:
     bs = F.when(b > 0, b).otherwise(F.lit(SMOOTH))
     cs = F.when(c > 0, c).otherwise(F.lit(SMOOTH))
     return (bs - cs) * F.ln(bs / cs)
@@ -103,7 +103,7 @@ def psi_by_category(long: DataFrame) -> DataFrame:
     c = F.try_divide(F.col("cur_count"), F.col("cur_total"))
     return out.select("feature", F.col("value").alias("category"), "base_count", "cur_count",
                       b.alias("base_share"), c.alias("cur_share"),
-                      F.when((F.col("base_total") > 0) & (F.col("cur_total") > 0), _contribution(b, c))
+                      F.when((F.col("base_total") > 0) & (F.col("cur_total") > 0), psi_term(b, c))
                       .alias("contribution"))
 
 
@@ -114,7 +114,7 @@ def psi_by_bin(long: DataFrame, edges: DataFrame) -> DataFrame:
     current total. ``edges`` holds one small row per feature.
     """
     w = _weight(long)
-    binned = binning.with_bins(long, edges, ["feature"], "value", outside="none")
+    binned = binning.with_bins(long, F.broadcast(edges), ["feature"], "value", outside="none")
     counts = (binned.filter(F.col("bin").isNotNull()).groupBy("feature", "bin")
               .agg(_rows_where(_is_base(), w).alias("base_count"), _rows_where(_is_cur(), w).alias("cur_count")))
     table = binning.bins_table(edges, ["feature"])
@@ -125,14 +125,14 @@ def psi_by_bin(long: DataFrame, edges: DataFrame) -> DataFrame:
     c = F.try_divide(cc, F.col("cur_total"))
     return out.select("feature", "bin", "lower", "upper", bc.alias("base_count"), cc.alias("cur_count"),
                       b.alias("base_share"), c.alias("cur_share"),
-                      F.when((F.col("base_total") > 0) & (F.col("cur_total") > 0), _contribution(b, c))
+                      F.when((F.col("base_total") > 0) & (F.col("cur_total") > 0), psi_term(b, c))
                       .alias("contribution"))
 
 
 def out_of_range(long: DataFrame, edges: DataFrame) -> DataFrame:
     """Current values outside the baseline's edge range, per feature."""
     w = _weight(long)
-    e = long.join(edges, "feature")
+    e = long.join(F.broadcast(edges), "feature")
     outside = (F.col("value") < F.element_at("edges", 1)) | (F.col("value") > F.element_at("edges", -1))
     return e.groupBy("feature").agg(_rows_where(_is_cur() & outside, w).alias("n_out_of_range"))
 
@@ -177,7 +177,7 @@ def own_range_psi(long: DataFrame, n_bins: int = 10) -> DataFrame:
                            lambda i: F.col("_lo") + i.cast("double") * width)
     sides = mm.select("feature", "side", "_n", (F.col("_hi") > F.col("_lo")).alias("_ok"),
                       interior.alias("_inner"))
-    rows = long.join(sides, ["feature", "side"])
+    rows = long.join(F.broadcast(sides), ["feature", "side"])
     rows = rows.withColumn("bin", F.size(F.filter("_inner", lambda t: t <= F.col("value"))))
     counts = rows.groupBy("feature", "side", "bin").agg(F.sum(w).cast("long").alias("_c"),
                                                         F.first("_n").alias("_n"))
@@ -280,7 +280,7 @@ def chi_square_test(long: DataFrame) -> DataFrame:
 
     def term(o: Column, e: Column) -> Column:
         dev = F.greatest(F.abs(o - e) - yates, F.lit(0.0))
-        return dev * dev / e
+        return F.try_divide(dev * dev, e)  # a side may be empty
 
     stat = x.groupBy("feature").agg(F.first("k").alias("n_categories"), F.first("rb").alias("rb"),
                                     F.first("rc").alias("rc"),
@@ -305,10 +305,11 @@ def psi_report(numeric: DataFrame, categorical: DataFrame | None, n_bins: int =
                 .agg(F.countDistinct("value").alias("_nd")))
     contrib, edges = quantile_psi(numeric, n_bins)
     num = total_psi(contrib).join(out_of_range(numeric, edges), "feature", "left")
-    cat_num = total_psi(psi_by_category(numeric))
     kinds = (numeric.select("feature").distinct().join(distinct, "feature", "left")
              .select("feature", F.when(F.coalesce(F.col("_nd"), F.lit(0)) <= limit, "categorical")
                      .otherwise("numeric").alias("kind")))
+    few_valued = kinds.filter("kind = 'categorical'").select("feature")
+    cat_num = total_psi(psi_by_category(numeric.join(F.broadcast(few_valued), "feature", "left_semi")))
     numeric_rows = (kinds.join(num, "feature", "left")
                     .join(cat_num.withColumnRenamed("psi", "_cpsi"), "feature", "left")
                     .select("feature", "kind",

@@ -7,12 +7,14 @@ immature) and the data split. These jobs read it and return report tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import month_start
 from loanlens.operators import backtest as bt
-from loanlens.operators import binning, ranking
+from loanlens.operators import binning, profiles, ranking
 from loanlens.operators.cumulative import join_null_safe
 from loanlens.session import materialized, run_dir
 from loanlens.sources import tables
@@ -154,6 +156,21 @@ def weak_pockets(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return bt.pocket_kpis(materialized(monthly, out_dir or run_dir(spark, "weak_pockets"), "monthly"))
 
 
+def portfolio_drift(spark: SparkSession, base_dir: str, features: list[str] | None = None,
+                    exclude: tuple[str, ...] = ("loan_id", "written_date", "dataset_split", "bad_flag"),
+                    bin_types: tuple[str, ...] = profiles.BIN_TYPES, out_dir: str | None = None) -> DataFrame:
+    """PSI of the loans of every other split against the model's training loans, per feature and bin type.
+
+    The training loans are profiled once, into ``out_dir/profile``. ``features`` defaults to all columns but the excluded ones.
+    """
+    book = loan_book(spark, base_dir)
+    chosen = [c for c in (features or book.columns) if c not in exclude]
+    path = os.path.join(out_dir or run_dir(spark, "portfolio_drift"), "profile")
+    is_train = F.col("dataset_split") == "train"
+    profiles.write_profile(book.filter(is_train), chosen, path)
+    return profiles.compare_with_profile(book.filter(~is_train), path, "dataset_split", bin_types=bin_types)
+
+
 def report_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export text of the monthly back-test: YYYY-MM and percent strings."""
     return bt.report_table(monthly_backtest(spark, base_dir), "month",

@@ -143,26 +143,31 @@ def live_performance_of(apps: DataFrame) -> DataFrame:
     return attach_row(counts, auc).select("n", "n_pos", "auc", "brier", "bad_rate")
 
 
-def monitoring_report_of(apps: DataFrame, work_dir: str | None = None) -> DataFrame:
+HISTOGRAMS = ("numeric_histogram", "categorical_histogram", "score_histogram")
+
+
+def value_histograms(apps: DataFrame, work_dir: str | None = None) -> dict[str, DataFrame]:
+    """How often each value of the monitored features and the score occurs per cohort, one table per kind, written to ``work_dir``.
+
+    Histograms of different rows add up, so those of a fixed baseline can be kept.
+    """
+    num, cat = monitored_features(apps)
+    longs = (drift.long_numeric(apps, "cohort", num), drift.long_categorical(apps, "cohort", cat), drift.long_numeric(apps, "cohort", ["prediction"]))
+    return {name: materialized(drift.histogram(long), work_dir, name) for name, long in zip(HISTOGRAMS, longs)}
+
+
+def monitoring_report_of(apps: DataFrame, work_dir: str | None = None, baseline: dict[str, DataFrame] | None = None) -> DataFrame:
     """Feature drift, statistical tests, score drift and live performance as one long table.
 
-    The monitored features and the score are first collapsed to histograms of
-    ``(side, feature, value, n)`` by one partial aggregate each. With
-    ``work_dir`` the histograms are written there and every drift section
-    reads the written tables, so the extract is scanned once per histogram
-    rather than once per section and edge table.
+    Every drift section is built from value histograms, so the applications are
+    scanned once per histogram rather than once per section and edge table. With
+    the histograms of a ``baseline`` already at hand, ``apps`` needs no baseline rows.
     """
     none = F.lit(None).cast("string")
-    num, cat = monitored_features(apps)
-    num_hist = materialized(drift.histogram(drift.long_numeric(apps, "cohort", num)), work_dir, "numeric_histogram")
-    cat_hist = (materialized(drift.histogram(drift.long_categorical(apps, "cohort", cat)), work_dir,
-                         "categorical_histogram") if cat else None)
-    ks_hist = (num_hist if sorted(num) == sorted(NUMERIC)
-               else drift.histogram(drift.long_numeric(apps, "cohort", NUMERIC)))
-    chi_hist = (cat_hist if cat_hist is not None and sorted(cat) == sorted(CATEGORICAL)
-                else drift.histogram(drift.long_categorical(apps, "cohort", CATEGORICAL)))
-    score_hist = materialized(drift.histogram(drift.long_numeric(apps, "cohort", ["prediction"])), work_dir,
-                          "score_histogram")
+    found = value_histograms(apps, work_dir)
+    if baseline is not None:
+        found = {name: found[name].unionByName(baseline[name]) for name in HISTOGRAMS}
+    num_hist, cat_hist, score_hist = (found[name] for name in HISTOGRAMS)
 
     def two(stat: str, p: str):
         return F.inline(F.array(F.struct(F.lit("statistic").alias("metric"), F.col(stat).alias("value")),
@@ -170,9 +175,9 @@ def monitoring_report_of(apps: DataFrame, work_dir: str | None = None) -> DataFr
 
     psi = drift.psi_report(num_hist, cat_hist).select(F.lit("psi").alias("section"), "feature", F.lit("psi").alias("metric"),
                                      F.col("psi").alias("value"), "flag")
-    ks = drift.ks_test(ks_hist).select(
+    ks = drift.ks_test(num_hist.filter(F.col("feature").isin(NUMERIC))).select(
         F.lit("ks").alias("section"), "feature", two("statistic", "p_value")).withColumn("flag", none)
-    chi = drift.chi_square_test(chi_hist).select(
+    chi = drift.chi_square_test(cat_hist.filter(F.col("feature").isin(CATEGORICAL))).select(
         F.lit("chi_square").alias("section"), "feature", two("statistic", "p_value")).withColumn("flag", none)
     score = score_drift_of(apps, score_hist).select(F.lit("score").alias("section"), F.lit("prediction").alias("feature"),
                                         F.lit("psi").alias("metric"), F.col("psi").alias("value"), "flag")
