@@ -5,19 +5,22 @@ along one order across a whole group (a data split, a feature, a class). A
 window partitioned only by that group runs in one task per group, which does
 not scale. :func:`running_totals` instead
 
-1. cuts the first order column into ``n_buckets`` ordered ranges, using
-   approximate quantiles collected once as literals (only balance depends on
-   them, never the result, and literals make every branch of the plan see the
-   same buckets);
-2. runs the window within ``(group, bucket)``, which spreads over many tasks;
-3. adds, per bucket, the totals of all earlier buckets, computed on the tiny
-   ``(group, bucket)`` table and joined back.
+1. cuts the first order column into as many ordered ranges as the session has
+   shuffle partitions, at approximate quantiles collected once (only balance
+   depends on them, never the result, and every branch of the plan sees the
+   same ranges);
+2. runs the window within ``(group, range)``, which spreads over many tasks;
+3. adds, per range, the totals of all earlier ranges, computed on the tiny
+   ``(group, range)`` table and joined back.
 
 The result equals the single-window running sum exactly.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,28 +29,14 @@ from loanlens.session import materialized, run_dir
 BUCKET = "_bucket"
 
 
-def _bucket_expr(x: Column, cuts: list[float]) -> Column:
-    """Index of the range of ``x`` among sorted ``cuts`` (binary CASE tree)."""
-
-    def build(lo: int, hi: int) -> Column:
-        # x lies above cuts[lo - 1] and at or below cuts[hi - 1]: buckets lo..hi
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x <= F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    if not cuts:
-        return F.lit(0)
-    return build(0, len(cuts))
-
-
-def cut_points(df: DataFrame, column: str, n_buckets: int, rel_error: float = 0.001) -> list[float]:
-    """Approximate equal-count cut points of ``column`` (a small driver-side list)."""
-    if n_buckets <= 1:
-        return []
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.approxQuantile(column, probs, rel_error)
-    return sorted({float(c) for c in cuts if c is not None})
+def _in_ranges(df: DataFrame, column: str, source: DataFrame) -> DataFrame:
+    """``df`` with the number of the range that ``column`` lies in, a binary search among the quantiles of ``source``."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = source.approxQuantile(column, [i / n for i in range(1, n)], 1 / (4 * n)) if n > 1 else []
+    inner = sorted({float(c) for c in cuts if c is not None and math.isfinite(c)})
+    if not inner:
+        return df.withColumn(BUCKET, F.lit(0.0))
+    return Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=column, outputCol=BUCKET, handleInvalid="keep").transform(df)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -84,23 +73,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[str], sums: dict[str, Column],
-                   descending: bool = False, n_buckets: int = 64,
-                   cut_from: DataFrame | None = None) -> DataFrame:
+                   descending: bool = False, cut_from: DataFrame | None = None) -> DataFrame:
     """Append ``<name>_cum`` (inclusive running sum) and ``<name>_total`` per group.
 
     ``order`` columns must be non-null and numeric in their first entry, and
     together unique within a group when row order matters (ties in the whole
     order key get arbitrary but consistent positions). ``cut_from`` may give
     the raw rows behind an aggregated ``df``: cutting on them needs one scan
-    and no shuffle, and the buckets only have to be roughly balanced.
+    and no shuffle, and the ranges only have to be roughly balanced.
     """
     first = order[0]
     source = cut_from if cut_from is not None else df
-    cuts = cut_points(source.select(first), first, n_buckets)
-    b = _bucket_expr(F.col(first), cuts)
-    if descending:
-        b = F.lit(len(cuts)) - b
-    base = df.withColumns({BUCKET: b, **{f"_v_{k}": v for k, v in sums.items()}})
+    base = _in_ranges(df, first, source.select(first)).withColumns(
+        {BUCKET: -F.col(BUCKET) if descending else F.col(BUCKET), **{f"_v_{k}": v for k, v in sums.items()}})
     direction = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     inner = Window.partitionBy(*by, BUCKET).orderBy(*direction).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -153,11 +138,9 @@ def score_table(df: DataFrame, by: list[str], score: str, label: str) -> DataFra
                  F.sum(F.when(y == 1, 0).otherwise(1)).cast("long").alias("neg")))
 
 
-def ranked_scores(df: DataFrame, by: list[str], score: str, label: str,
-                  n_buckets: int = 64) -> DataFrame:
+def ranked_scores(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
     """Score table with ``tp_cum``/``fp_cum`` (rows scoring at least the score)
     and the group totals ``tp_total`` (P) and ``fp_total`` (N)."""
     table = score_table(df, by, score, label)
     return running_totals(table, by, [score], {"tp": F.col("pos"), "fp": F.col("neg")},
-                          descending=True, n_buckets=n_buckets,
-                          cut_from=df.filter(F.col(score).isNotNull()))
+                          descending=True, cut_from=df.filter(F.col(score).isNotNull()))

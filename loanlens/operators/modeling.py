@@ -45,8 +45,7 @@ def complete_labelled(df: DataFrame, features: list[str], label: str) -> DataFra
 
 def _seeded_rank(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
     h = F.xxhash64(F.col(key), F.lit(seed))
-    ranked = running_totals(df.withColumn("_h", h), [label], ["_h", key], {"_one": F.lit(1)},
-                            n_buckets=32)
+    ranked = running_totals(df.withColumn("_h", h), [label], ["_h", key], {"_one": F.lit(1)})
     return ranked.withColumnRenamed("_one_cum", "_rank").withColumnRenamed("_one_total", "_class_n")
 
 

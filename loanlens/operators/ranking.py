@@ -128,7 +128,7 @@ def top_fraction_lift(df: DataFrame, by: list[str], score: str, label: str, id_c
     tied = join_null_safe(rows, F.broadcast(partial), [*by, score])
     tied = running_totals(tied, [*by, "top_frac"], [id_col],
                           {"_one": F.lit(1), "_bad": F.when(F.col("_y") == 1, 1).otherwise(0)},
-                          descending=False, n_buckets=16)
+                          descending=False)
     taken = tied.filter(F.col("_one_cum") == F.col("_need")).select(
         *by, "top_frac", F.col("_bad_cum").alias("_bad_in_tie"))
     out = join_null_safe(boundary, taken, [*by, "top_frac"], "left")
