@@ -3,8 +3,8 @@
 Splits and folds are dealt by a seeded hash of the key and a bucketed
 running count per class, so they depend only on the key, the label and the
 seed (never on row order, partitioning or cluster size) and keep each class's
-share. Models are MLlib ``Pipeline``s (assembler plus classifier), tuned with
-``CrossValidator`` over an explicit fold column, and saved with the MLlib
+share. Models are MLlib ``Pipeline``s (assembler plus classifier), tuned by
+cross-validation over an explicit fold column, and saved with the MLlib
 writer so later scoring jobs load them.
 """
 
@@ -12,14 +12,17 @@ from __future__ import annotations
 
 import itertools
 import random
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from multiprocessing.pool import ThreadPool
+from statistics import mean, pstdev
 
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,25 +167,61 @@ def prepare(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 
 
+def first_trees(model, n: int):
+    """The ensemble of the first ``n`` trees of a fitted forest or boosted model.
+
+    Boosting adds trees one by one, so this is the model that ``n`` rounds give; the trees of a forest are
+    independent, so it is a forest of that size.
+    """
+    fitted = model._java_obj
+    jvm = SparkContext._active_spark_context._jvm
+    trees = list(fitted.trees())[:n]
+    kind = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel if isinstance(model, GBTClassificationModel) else (
+        jvm.org.apache.spark.ml.classification.DecisionTreeClassificationModel)
+    gateway = SparkContext._gateway
+    part = gateway.new_array(kind, len(trees))
+    for i, tree in enumerate(trees):
+        part[i] = tree
+    if isinstance(model, GBTClassificationModel):
+        weights = gateway.new_array(gateway.jvm.double, len(trees))
+        for i, weight in enumerate(list(fitted.treeWeights())[:n]):
+            weights[i] = weight
+        return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            fitted.uid(), part, weights, fitted.numFeatures(), 2))
+    return RandomForestClassificationModel(jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(
+        fitted.uid(), part, fitted.numFeatures(), fitted.numClasses()))
+
+
 def cross_validate(train: DataFrame, features: list[str], make, candidates: list, fold_col: str = "cv_fold",
                    k: int = 3, parallelism: int = 4) -> list[tuple[object, float, float]]:
     """Mean and deviation of fold AUC for each candidate, each fold scored by a
-    model fitted on the other folds."""
-    est = make(candidates[0])
-    pipe = pipeline(features, est)
-    grid = ParamGridBuilder()
-    maps = []
-    for cand in candidates:
-        e = make(cand)
-        maps.append({est.getParam(p.name): v for p, v in e.extractParamMap().items()
-                     if est.hasParam(p.name)})
+    model fitted on the other folds.
+
+    Candidates that differ only in their number of trees share one fit per fold, of the largest; the others are scored on its
+    first trees. A fit that fails is tried once more.
+    """
+    size = "num_trees" if hasattr(candidates[0], "num_trees") else "rounds"
+    groups: dict[object, list] = {}
+    for candidate in candidates:
+        groups.setdefault(replace(candidate, **{size: 0}), []).append(candidate)
+    rows = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(train)
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0,
                                               rawPredictionCol="rawPrediction", labelCol="label")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps or grid.build(), evaluator=evaluator,
-                        numFolds=k, foldCol=fold_col, parallelism=parallelism, seed=42)
-    model = cv.fit(train)
-    std = getattr(model, "stdMetrics", None) or [float("nan")] * len(candidates)
-    return list(zip(candidates, model.avgMetrics, std))
+
+    def fold_scores(task: tuple[list, int]) -> list[tuple[object, float]]:
+        group, fold = task
+        estimator = make(max(group, key=lambda c: getattr(c, size)))
+        seen, held_out = rows.filter(F.col(fold_col) != fold), rows.filter(F.col(fold_col) == fold)
+        try:
+            model = estimator.fit(seen)
+        except Exception:
+            model = estimator.fit(seen)
+        return [(c, evaluator.evaluate(first_trees(model, getattr(c, size)).transform(held_out))) for c in group]
+
+    with ThreadPool(min(parallelism, k * len(groups))) as pool:
+        found = pool.map(inheritable_thread_target(train.sparkSession)(fold_scores), [(g, fold) for g in groups.values() for fold in range(k)])
+    scores = {candidate: [auc for part in found for c, auc in part if c == candidate] for candidate in candidates}
+    return [(c, mean(scores[c]), pstdev(scores[c])) for c in candidates]
 
 
 # ---------------------------------------------------------------------------
