@@ -19,10 +19,15 @@ from loanlens.session import materialized, run_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; equal ids are judged together by their worst text."""
-    scored = score_quality(docs.select("doc_id", "text"), read_table(spark, sf_dir, "labels"))
-    rejected = scored.where("predicted = 0").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    """Documents whose text the quality classifier accepts.
+
+    A score depends on the text alone, so each row is judged by its own text, whatever rows share its id or have none. Null and
+    empty texts are judged too; an empty table stays empty.
+    """
+    key = F.xxhash64("text")
+    scored = score_quality(docs.select("doc_id", key.alias("text_key"), "text"), read_table(spark, sf_dir, "labels"))
+    rejected = scored.where("predicted = 0").select("text_key").distinct()
+    return docs.join(rejected, key == F.col("text_key"), "left_anti")
 
 
 def drop_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
