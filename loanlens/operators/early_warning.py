@@ -2,7 +2,7 @@
 
 Two presets cover the portfolio: revolving cards (utilisation and payment
 behaviour) and fixed-term instalment loans (payment shortfall and days past
-due). Each preset is a list of rolling specs, a rule that turns features into
+due). Each preset has trailing features, a rule that turns features into
 a 0/1 alert, and a monthly monitor of the alert rate against the later default
 rate. Thresholds are parameters with the portfolio's defaults.
 """
@@ -10,12 +10,14 @@ rate. Thresholds are parameters with the portfolio's defaults.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import clip, ratio
-from loanlens.operators.rolling import RollingSpec, add_lag, add_rolling_features
+from loanlens.operators.rolling import history, reached, rose, trailing
 
 # ---------------------------------------------------------------------------
 # Payment ratios from raw amounts.
@@ -54,32 +56,12 @@ def with_loan_ratios(loan_months: DataFrame) -> DataFrame:
 # Presets.
 
 
-def revolving_specs(dpd: float = 30) -> list[RollingSpec]:
-    """The nine trailing features of the revolving preset."""
-    return [
-        RollingSpec("utilization", 3, "mean", "util_3m_avg"),
-        RollingSpec("utilization", 6, "mean", "util_6m_avg"),
-        RollingSpec("utilization", 6, "max", "util_6m_max"),
-        RollingSpec("payment_ratio", 3, "mean", "pay_3m_avg"),
-        RollingSpec("payment_ratio", 6, "mean", "pay_6m_avg"),
-        RollingSpec("payment_ratio", 6, "min", "pay_6m_min"),
-        RollingSpec("payment_ratio", 6, "std", "pay_6m_std"),
-        RollingSpec("missed_payment", 6, "sum", "miss_6m_sum"),
-        RollingSpec("dpd_bucket", 6, "any_ge", "any_dpd30_6m", threshold=dpd),
-    ]
-
-
-def fixed_term_specs(dpd: float = 30) -> list[RollingSpec]:
-    """The seven trailing features of the fixed-term preset."""
-    return [
-        RollingSpec("shortfall_ratio", 3, "mean", "shortfall_3m_avg"),
-        RollingSpec("shortfall_ratio", 6, "mean", "shortfall_6m_avg"),
-        RollingSpec("shortfall_ratio", 6, "std", "shortfall_6m_std"),
-        RollingSpec("missed_payment", 3, "sum", "miss_3m_sum"),
-        RollingSpec("missed_payment", 6, "sum", "miss_6m_sum"),
-        RollingSpec("dpd_bucket", 6, "any_ge", "any_dpd30_6m", threshold=dpd),
-        RollingSpec("dpd_bucket", 12, "any_ge", "any_dpd60_12m", threshold=60),
-    ]
+CARD_HISTORY = ("card_id", "statement_date", "statement_id")
+LOAN_HISTORY = ("loan_id", "as_of_date", "record_id")
+
+
+def _any_of(terms: dict[str, Column]) -> Column:
+    return F.when(reduce(or_, terms.values()), 1).otherwise(0)
 
 
 @dataclass(frozen=True)
@@ -92,12 +74,15 @@ class RevolvingRule:
     dpd: float = 30
     trend: float = 0.12
 
+    def terms(self) -> dict[str, Column]:
+        """The conditions of which each raises the alert."""
+        return {"util_pay": (F.col("util_6m_max") >= self.util_max) & (F.col("pay_3m_avg") <= self.pay_avg),
+                "missed": F.col("miss_6m_sum") >= self.misses,
+                "dpd30": F.col("any_dpd30_6m") == 1,
+                "util_trend": F.col("util_trend") >= self.trend}
+
     def alert(self) -> Column:
-        hit = (((F.col("util_6m_max") >= self.util_max) & (F.col("pay_3m_avg") <= self.pay_avg))
-               | (F.col("miss_6m_sum") >= self.misses)
-               | (F.col("any_dpd30_6m") == 1)
-               | (F.col("util_trend") >= self.trend))
-        return F.when(hit, 1).otherwise(0)
+        return _any_of(self.terms())
 
 
 @dataclass(frozen=True)
@@ -108,12 +93,15 @@ class FixedTermRule:
     misses: float = 2
     shortfall: float = 0.35
 
+    def terms(self) -> dict[str, Column]:
+        """The conditions of which each raises the alert."""
+        return {"dpd30": F.col("any_dpd30_6m") == 1,
+                "missed": F.col("miss_6m_sum") >= self.misses,
+                "shortfall": F.col("shortfall_3m_avg") >= self.shortfall,
+                "worsened": F.col("dpd_worsened") == 1}
+
     def alert(self) -> Column:
-        hit = ((F.col("any_dpd30_6m") == 1)
-               | (F.col("miss_6m_sum") >= self.misses)
-               | (F.col("shortfall_3m_avg") >= self.shortfall)
-               | (F.col("dpd_worsened") == 1))
-        return F.when(hit, 1).otherwise(0)
+        return _any_of(self.terms())
 
 
 REVOLVING_FEATURES = ["util_3m_avg", "util_6m_avg", "util_6m_max", "pay_3m_avg", "pay_6m_avg",
@@ -124,11 +112,20 @@ FIXED_TERM_FEATURES = ["shortfall_3m_avg", "shortfall_6m_avg", "shortfall_6m_std
 
 
 def revolving_features(statements: DataFrame, dpd: float = 30) -> DataFrame:
-    """Ratios, the nine revolving features and the utilisation trend, on every row."""
-    df = with_card_ratios(statements)
-    df = add_rolling_features(df, group_cols=["card_id"], date_col="statement_date",
-                              tie_break=["statement_id"], specs=revolving_specs(dpd))
-    return df.withColumn("util_trend", F.col("util_3m_avg") - F.col("util_6m_avg"))
+    """Ratios, the nine trailing features of a card and its utilisation trend, on every row."""
+    past = history(*CARD_HISTORY)
+    used, paid = "utilization", "payment_ratio"
+    return with_card_ratios(statements).withColumns({
+        "util_3m_avg": trailing(F.avg, used, 3, past),
+        "util_6m_avg": trailing(F.avg, used, 6, past),
+        "util_6m_max": trailing(F.max, used, 6, past),
+        "pay_3m_avg": trailing(F.avg, paid, 3, past),
+        "pay_6m_avg": trailing(F.avg, paid, 6, past),
+        "pay_6m_min": trailing(F.min, paid, 6, past),
+        "pay_6m_std": trailing(F.stddev_samp, paid, 6, past),
+        "miss_6m_sum": trailing(F.sum, "missed_payment", 6, past),
+        "any_dpd30_6m": trailing(F.max, reached("dpd_bucket", dpd), 6, past),
+    }).withColumn("util_trend", F.col("util_3m_avg") - F.col("util_6m_avg"))
 
 
 def revolving_alert_flags(statements: DataFrame, rule: RevolvingRule = RevolvingRule()) -> DataFrame:
@@ -144,11 +141,20 @@ def revolving_alert_flags(statements: DataFrame, rule: RevolvingRule = Revolving
 
 
 def fixed_term_features(loan_months: DataFrame, dpd: float = 30) -> DataFrame:
-    df = with_loan_ratios(loan_months)
-    df = add_rolling_features(df, group_cols=["loan_id"], date_col="as_of_date",
-                              tie_break=["record_id"], specs=fixed_term_specs(dpd))
-    return add_lag(df, group_cols=["loan_id"], date_col="as_of_date", source_col="dpd_bucket",
-                   lag_col="dpd_lag1", worsened_col="dpd_worsened", tie_break=["record_id"])
+    """Ratios, the seven trailing features of a loan and its last change of DPD bucket, on every row."""
+    past = history(*LOAN_HISTORY)
+    unpaid, missed = "shortfall_ratio", "missed_payment"
+    return with_loan_ratios(loan_months).withColumns({
+        "shortfall_3m_avg": trailing(F.avg, unpaid, 3, past),
+        "shortfall_6m_avg": trailing(F.avg, unpaid, 6, past),
+        "shortfall_6m_std": trailing(F.stddev_samp, unpaid, 6, past),
+        "miss_3m_sum": trailing(F.sum, missed, 3, past),
+        "miss_6m_sum": trailing(F.sum, missed, 6, past),
+        "any_dpd30_6m": trailing(F.max, reached("dpd_bucket", dpd), 6, past),
+        "any_dpd60_12m": trailing(F.max, reached("dpd_bucket", 60), 12, past),
+        "dpd_lag1": F.lag("dpd_bucket").over(past),
+        "dpd_worsened": rose("dpd_bucket", past),
+    })
 
 
 def fixed_term_alert_flags(loan_months: DataFrame, rule: FixedTermRule = FixedTermRule()) -> DataFrame:

@@ -1,119 +1,48 @@
-"""Trailing rolling features over an entity-time panel.
-
-A feature is declared by a :class:`RollingSpec`; :func:`add_rolling_features`
-adds one column per spec. The frame counts rows, not calendar months, and
-includes the current row, so a missing month is skipped rather than filled.
-A value is produced only when at least ``min_periods`` non-null inputs lie in
-the frame (default: the whole window).
-
-All specs share one window ordering, so Catalyst plans a single shuffle by
-the entity keys, one sort, and one Window operator for every spec of the same
-frame width. Entities are small (one card or loan), so no partition holds
-more than a handful of months per key.
+"""Trailing features: an aggregate over the last rows of an entity's history.
+
+:func:`history` orders the rows of each entity, and :func:`trailing` turns any aggregate function of
+Spark into a column over the last few of them::
+
+    months = history("card_id", "statement_date", "statement_id")
+    statements.withColumn("util_3m_avg", trailing(F.avg, "utilization", 3, months))
+
+Rows count, not calendar months, so a missing month is skipped. Columns over the same history share one shuffle and
+one sort. An entity is one card or loan, so no task holds more than some months per key.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import finite
 
-AGGS = ("mean", "sum", "min", "max", "std", "any_ge")
-
-
-@dataclass(frozen=True)
-class RollingSpec:
-    """One trailing feature: ``agg`` of ``source_col`` over ``window`` rows."""
-
-    source_col: str
-    window: int
-    agg: str
-    out_col: str
-    min_periods: int | None = None
-    threshold: float | None = None
-
-    def check(self) -> None:
-        if self.agg not in AGGS:
-            raise ValueError(f"unknown agg {self.agg!r}; expected one of {AGGS}")
-        if self.window < 1:
-            raise ValueError(f"window must be at least 1, got {self.window}")
-        mp = self.periods
-        if not 0 <= mp <= self.window:
-            raise ValueError(f"min_periods {mp} outside [0, {self.window}]")
-        if self.agg == "any_ge" and self.threshold is None:
-            raise ValueError(f"{self.out_col}: any_ge needs a threshold")
-
-    @property
-    def periods(self) -> int:
-        return self.window if self.min_periods is None else self.min_periods
-
-    def column(self, order: Window) -> Column:
-        frame = order.rowsBetween(1 - self.window, Window.currentRow)
-        x = finite(self.source_col)
-        n = F.count(x).over(frame)
-        if self.agg == "mean":
-            value = F.avg(x).over(frame)
-        elif self.agg == "sum":
-            value = F.coalesce(F.sum(x).over(frame), F.lit(0.0))
-        elif self.agg == "min":
-            value = F.min(x).over(frame)
-        elif self.agg == "max":
-            value = F.max(x).over(frame)
-        elif self.agg == "std":
-            value = F.stddev_samp(x).over(frame)
-        else:
-            hit = F.max(F.when(x >= F.lit(float(self.threshold)), 1.0).otherwise(0.0))
-            value = F.coalesce(hit.over(frame), F.lit(0.0))
-        return F.when(n >= F.lit(self.periods), value).cast("double")
-
-
-def panel_window(group_cols: list[str], date_col: str, tie_break: list[str]) -> Window:
-    order = [F.col(date_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
-    return Window.partitionBy(*group_cols).orderBy(*order)
-
-
-def add_rolling_features(df: DataFrame, *, group_cols: list[str], date_col: str,
-                         specs: list[RollingSpec], tie_break: list[str] | None = None,
-                         validate: bool = True) -> DataFrame:
-    """Append one trailing feature per spec, per ``group_cols`` entity.
-
-    Rows are ordered by ``date_col`` then ``tie_break`` within each entity.
-    A spec may read the output of an earlier spec; such specs go into a later
-    projection so that Spark sees the earlier column first.
+
+def history(entity: str, *order: str) -> WindowSpec:
+    """The rows of each ``entity`` by the columns of ``order``, nulls last."""
+    return Window.partitionBy(entity).orderBy(*(F.col(c).asc_nulls_last() for c in order))
+
+
+def trailing(aggregate: Callable[[Column], Column], value: str | Column, rows: int, past: WindowSpec, needed: int | None = None) -> Column:
+    """``aggregate`` of ``value`` over the current row and those before it, ``rows`` in all.
+
+    Null, NaN and infinite values are left out. Where fewer than ``needed`` values remain (all ``rows``, unless given),
+    the result is null.
     """
-    tie_break = list(tie_break or [])
-    if validate:
-        missing = [c for c in [*group_cols, date_col, *tie_break] if c not in df.columns]
-        if missing:
-            raise ValueError(f"missing columns: {missing}")
-        outs = [s.out_col for s in specs]
-        dup = sorted({o for o in outs if outs.count(o) > 1})
-        if dup:
-            raise ValueError(f"duplicate output columns: {dup}")
-        for s in specs:
-            s.check()
-    w = panel_window(group_cols, date_col, tie_break)
-    available = set(df.columns)
-    pending = list(specs)
-    while pending:
-        ready = [s for s in pending if s.source_col in available]
-        if not ready:
-            raise ValueError(f"unknown source columns: {sorted({s.source_col for s in pending})}")
-        df = df.withColumns({s.out_col: s.column(w) for s in ready})
-        available |= {s.out_col for s in ready}
-        pending = [s for s in pending if s not in ready]
-    return df
-
-
-def add_lag(df: DataFrame, *, group_cols: list[str], date_col: str, source_col: str,
-            lag_col: str, worsened_col: str, tie_break: list[str] | None = None) -> DataFrame:
-    """Previous row's value and a 0/1 flag for a rise since it (0 on the first row)."""
-    w = panel_window(group_cols, date_col, list(tie_break or []))
-    prev = F.lag(F.col(source_col)).over(w)
-    return df.withColumns({
-        lag_col: prev,
-        worsened_col: F.when(F.col(source_col) > prev, 1).otherwise(0),
-    })
+    needed = rows if needed is None else needed
+    if not 1 <= needed <= rows:
+        raise ValueError(f"{needed} values needed of {rows} rows")
+    frame, x = past.rowsBetween(1 - rows, Window.currentRow), finite(value)
+    return F.when(F.count(x).over(frame) >= needed, aggregate(x).over(frame)).cast("double")
+
+
+def reached(value: str | Column, level: float) -> Column:
+    """1.0 where ``value`` is at ``level`` or above, else 0.0; null where it is missing. Its trailing maximum tells whether any row was."""
+    return (finite(value) >= F.lit(float(level))).cast("double")
+
+
+def rose(value: str, past: WindowSpec) -> Column:
+    """1 where ``value`` is above that of the row before, else 0, as on an entity's first row."""
+    return F.when(F.col(value) > F.lag(value).over(past), 1).otherwise(0)

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import clean_label, finite
 from loanlens.operators import early_warning as ew
 from loanlens.operators import modeling, ranking, vintage
-from loanlens.operators.rolling import RollingSpec, add_lag, add_rolling_features
+from loanlens.operators.rolling import history, reached, rose, trailing
 from loanlens.session import materialized, run_dir
 from loanlens.sources import ingest, tables
 
@@ -71,73 +71,61 @@ def payment_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.unionByName(loans)
 
 
-def _card_features(spark: SparkSession, base_dir: str, specs: list[RollingSpec]) -> DataFrame:
-    df = ew.with_card_ratios(latest_statements(spark, base_dir))
-    return add_rolling_features(df, group_cols=["card_id"], date_col="statement_date",
-                                tie_break=["statement_id"], specs=specs)
+def _of_cards(spark: SparkSession, base_dir: str, **features: Column) -> DataFrame:
+    """Columns over the history of each card, by statement."""
+    return ew.with_card_ratios(latest_statements(spark, base_dir)).select(
+        "statement_id", "card_id", "statement_date", *(column.alias(name) for name, column in features.items()))
 
 
 def rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-statement utilisation features needing two non-null values."""
-    specs = [RollingSpec("utilization", 3, agg, f"util_{agg}3", min_periods=2)
-             for agg in ("mean", "sum", "min", "max", "std")]
-    specs.append(RollingSpec("utilization", 3, "any_ge", "util_any_ge_09",
-                             min_periods=2, threshold=0.9))
-    return _card_features(spark, base_dir, specs).select(
-        "statement_id", "card_id", "statement_date", *[s.out_col for s in specs])
-
-
-def _one_card_feature(spark: SparkSession, base_dir: str, spec: RollingSpec) -> DataFrame:
-    return _card_features(spark, base_dir, [spec]).select(
-        "statement_id", "card_id", "statement_date", spec.out_col)
+    used = lambda aggregate, value="utilization": trailing(aggregate, value, 3, history(*ew.CARD_HISTORY), needed=2)
+    return _of_cards(spark, base_dir, util_mean3=used(F.avg), util_sum3=used(F.sum), util_min3=used(F.min), util_max3=used(F.max),
+                     util_std3=used(F.stddev_samp), util_any_ge_09=used(F.max, reached("utilization", 0.9)))
 
 
 def rolling_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing six-statement mean utilisation per card."""
-    return _one_card_feature(spark, base_dir, RollingSpec("utilization", 6, "mean", "util_6m_avg"))
+    return _of_cards(spark, base_dir, util_6m_avg=trailing(F.avg, "utilization", 6, history(*ew.CARD_HISTORY)))
 
 
 def rolling_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing six-statement count of missed payments per card."""
-    return _one_card_feature(spark, base_dir, RollingSpec("missed_payment", 6, "sum", "miss_6m_sum"))
+    return _of_cards(spark, base_dir, miss_6m_sum=trailing(F.sum, "missed_payment", 6, history(*ew.CARD_HISTORY)))
 
 
 def rolling_min(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing six-statement lowest payment ratio per card."""
-    return _one_card_feature(spark, base_dir, RollingSpec("payment_ratio", 6, "min", "pay_6m_min"))
+    return _of_cards(spark, base_dir, pay_6m_min=trailing(F.min, "payment_ratio", 6, history(*ew.CARD_HISTORY)))
 
 
 def rolling_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing six-statement peak utilisation per card."""
-    return _one_card_feature(spark, base_dir, RollingSpec("utilization", 6, "max", "util_6m_max"))
+    return _of_cards(spark, base_dir, util_6m_max=trailing(F.max, "utilization", 6, history(*ew.CARD_HISTORY)))
 
 
 def rolling_std(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing six-statement sample deviation of the payment ratio per card."""
-    return _one_card_feature(spark, base_dir, RollingSpec("payment_ratio", 6, "std", "pay_6m_std"))
+    return _of_cards(spark, base_dir, pay_6m_std=trailing(F.stddev_samp, "payment_ratio", 6, history(*ew.CARD_HISTORY)))
 
 
 def rolling_any_ge(spark: SparkSession, base_dir: str) -> DataFrame:
     """1.0 when a card reached 30 days past due in its last six statements."""
-    return _one_card_feature(spark, base_dir, RollingSpec("dpd_bucket", 6, "any_ge",
-                                                          "any_dpd30_6m", threshold=30))
+    return _of_cards(spark, base_dir, any_dpd30_6m=trailing(F.max, reached("dpd_bucket", 30), 6, history(*ew.CARD_HISTORY)))
 
 
 def trend_feature(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-statement minus six-statement mean utilisation per card."""
-    specs = [RollingSpec("utilization", 3, "mean", "util_3m_avg"),
-             RollingSpec("utilization", 6, "mean", "util_6m_avg")]
-    return _card_features(spark, base_dir, specs).select(
-        "statement_id", "card_id", "statement_date",
-        (F.col("util_3m_avg") - F.col("util_6m_avg")).alias("util_trend"))
+    mean = lambda rows: trailing(F.avg, "utilization", rows, history(*ew.CARD_HISTORY))
+    return _of_cards(spark, base_dir, util_trend=mean(3) - mean(6))
 
 
 def dpd_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Previous row's DPD bucket and a worsening flag per loan month."""
-    df = add_lag(latest_loan_months(spark, base_dir), group_cols=["loan_id"],
-                 date_col="as_of_date", source_col="dpd_bucket", lag_col="dpd_lag1",
-                 worsened_col="dpd_worsened", tie_break=["record_id"])
-    return df.select("record_id", "loan_id", "as_of_date", "dpd_bucket", "dpd_lag1", "dpd_worsened")
+    past = history(*ew.LOAN_HISTORY)
+    return latest_loan_months(spark, base_dir).select(
+        "record_id", "loan_id", "as_of_date", "dpd_bucket", F.lag("dpd_bucket").over(past).alias("dpd_lag1"),
+        rose("dpd_bucket", past).alias("dpd_worsened"))
 
 
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import early_warning as ew
-from loanlens.operators.rolling import RollingSpec, add_rolling_features
+from loanlens.operators.rolling import history, reached, trailing
 from loanlens.plans import early_warning_jobs as jobs
 from loanlens.plans import sql
 from tests.conftest import close
@@ -67,15 +67,12 @@ def _one_entity(spark, values):
 
 def test_rolling_worked_example(spark):
     df = _one_entity(spark, [1.0, 2.0, 4.0, None, 8.0, 16.0])
-    specs = [RollingSpec("x", 3, "mean", "mean_default"),
-             RollingSpec("x", 3, "mean", "mean", min_periods=2),
-             RollingSpec("x", 3, "sum", "sum", min_periods=2),
-             RollingSpec("x", 3, "min", "min", min_periods=2),
-             RollingSpec("x", 3, "max", "max", min_periods=2),
-             RollingSpec("x", 3, "std", "std", min_periods=2),
-             RollingSpec("x", 3, "any_ge", "ge4", min_periods=2, threshold=4)]
-    out = add_rolling_features(df, group_cols=["k"], date_col="d", tie_break=["i"], specs=specs)
-    got = {c: [r[c] for r in out.orderBy("i").collect()] for c in [s.out_col for s in specs]}
+    past = history("k", "d", "i")
+    of_two = lambda aggregate, value="x": trailing(aggregate, value, 3, past, needed=2)
+    out = df.select("i", trailing(F.avg, "x", 3, past).alias("mean_default"), of_two(F.avg).alias("mean"), of_two(F.sum).alias("sum"),
+                    of_two(F.min).alias("min"), of_two(F.max).alias("max"), of_two(F.stddev_samp).alias("std"),
+                    of_two(F.max, reached("x", 4)).alias("ge4"))
+    got = {c: [r[c] for r in out.orderBy("i").collect()] for c in out.columns}
     expected = {
         "mean_default": [None, None, 2.333333, None, None, None],
         "mean": [None, 1.5, 2.333333, 3, 6, 12],
@@ -89,26 +86,18 @@ def test_rolling_worked_example(spark):
         assert all(close(a, b, abs_=1e-6) for a, b in zip(got[c], vals)), (c, got[c])
 
 
-def test_rolling_rejects_bad_specs(spark):
-    df = _one_entity(spark, [1.0])
+@pytest.mark.parametrize("needed", [0, 4])
+def test_trailing_rejects_impossible_counts(spark, needed):
     with pytest.raises(ValueError):
-        add_rolling_features(df, group_cols=["k"], date_col="d",
-                             specs=[RollingSpec("x", 3, "median", "m")])
-    with pytest.raises(ValueError):
-        add_rolling_features(df, group_cols=["k"], date_col="d",
-                             specs=[RollingSpec("x", 3, "any_ge", "m")])
-    with pytest.raises(ValueError):
-        add_rolling_features(df, group_cols=["k"], date_col="d",
-                             specs=[RollingSpec("x", 3, "sum", "m"), RollingSpec("x", 2, "sum", "m")])
+        trailing(F.sum, "x", 3, history("k", "d"), needed)
 
 
 def test_later_rows_never_change_earlier_values(spark):
     base = [1.0, 5.0, 2.0, 7.0, 3.0]
     a = _one_entity(spark, base + [100.0])
     b = _one_entity(spark, base + [-50.0])
-    spec = [RollingSpec("x", 3, "std", "s", min_periods=2)]
-    ra = [r.s for r in add_rolling_features(a, group_cols=["k"], date_col="d", tie_break=["i"], specs=spec).orderBy("i").collect()]
-    rb = [r.s for r in add_rolling_features(b, group_cols=["k"], date_col="d", tie_break=["i"], specs=spec).orderBy("i").collect()]
+    spread = trailing(F.stddev_samp, "x", 3, history("k", "d", "i"), needed=2)
+    ra, rb = ([r.s for r in df.select("i", spread.alias("s")).orderBy("i").collect()] for df in (a, b))
     assert ra[:5] == rb[:5]
 
 
