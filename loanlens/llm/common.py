@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.session import ensure_shared_dir
+from loanlens.session import shared_dir
 
 #: A word is a run of characters other than ASCII space and the controls tab to carriage return,
 #: which is also how ``bytes.split()`` cuts.
@@ -26,11 +25,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written to the cluster's checkpoint folder and read from there.
 
     Everything after it survives lost executors without running the plan
-    behind it again, so the shuffle files of that plan are removed at once. A temporary folder serves only where the session names no
-    checkpoint folder, as on a single machine.
+    behind it again, so the shuffle files of that plan are removed at once. A session without a checkpoint folder is an error.
     """
     spark = df.sparkSession
-    ensure_shared_dir(spark, tempfile.gettempdir() + "/loanlens-checkpoints")
+    shared_dir(spark)
     before = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:

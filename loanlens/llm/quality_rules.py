@@ -48,12 +48,13 @@ def quantile_sketches(rows: DataFrame, strata: tuple[str, str]) -> DataFrame:
 
 
 def adaptive_limits(sketches: DataFrame, strata: tuple[str, str], reach: float, spread: float,
-                    min_rows: int) -> DataFrame:
+                    prior_rows: int) -> DataFrame:
     """``(*strata, limit_<signal>...)`` for every pair of strata.
 
-    The limit is the median plus ``reach`` times the distance from there to the
-    upper quartile, taken as ``spread`` at least. A pair with fewer than
-    ``min_rows`` rows takes the limit of its first stratum, or else that of all rows.
+    The limit of a pair's own sketch is the median plus ``reach`` times the distance from there to the
+    upper quartile, taken as ``spread`` at least. It is averaged with that of the first stratum, which counts as
+    ``prior_rows`` rows, as does the limit of all rows within that. So a small pair leans on its language, and no
+    single row changes a limit by much.
     """
     a, b = strata
     key = ["level", a, b, "signal"]
@@ -73,13 +74,13 @@ def adaptive_limits(sketches: DataFrame, strata: tuple[str, str], reach: float,
     own = wide.where("level = 0").drop("level")
     language, everything = named(1, "one"), named(3, "all").drop("all_a")
     joined = own.join(language, own[a].eqNullSafe(language.one_a), "left").join(F.broadcast(everything), F.lit(True), "left")
-    pick = lambda x: (F.when(F.col("total") >= min_rows, F.col(x))
-                      .when(F.col("one_n") >= min_rows, F.col(f"one_{x}")).otherwise(F.col(f"all_{x}")))
-    return joined.select(a, b, *(pick(x).alias(x) for x in limits))
+    lean = lambda own, n, wider: (F.col(own) * F.col(n) + wider * prior_rows) / (F.col(n) + prior_rows)
+    blend = lambda x: lean(x, "total", lean(f"one_{x}", "one_n", F.col(f"all_{x}")))
+    return joined.select(a, b, *(blend(x).alias(x) for x in limits))
 
 
 def judge_quality(docs: DataFrame, strata: tuple[str, str] = ("lang", "source"), reach: float = 4.0,
-                  spread: float = 0.02, min_rows: int = 200) -> DataFrame:
+                  spread: float = 0.02, prior_rows: int = 20) -> DataFrame:
     """One row per row of ``docs`` with its counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30 percent of the words in
@@ -92,7 +93,7 @@ def judge_quality(docs: DataFrame, strata: tuple[str, str] = ("lang", "source"),
     typed = docs.select("doc_id", F.col(a).cast("string").alias("stratum_a"), F.col(b).cast("string").alias("stratum_b"), "text")
     rows = cut_lineage(text_counts(typed, ("doc_id", "stratum_a", "stratum_b")).withColumns(_signals()))
     keys = ("stratum_a", "stratum_b")
-    limits = adaptive_limits(quantile_sketches(rows, keys), keys, reach, spread, min_rows)
+    limits = adaptive_limits(quantile_sketches(rows, keys), keys, reach, spread, prior_rows)
     limits = limits.withColumnsRenamed({"stratum_a": "of_a", "stratum_b": "of_b"})
     judged = rows.join(limits, rows.stratum_a.eqNullSafe(limits.of_a) & rows.stratum_b.eqNullSafe(limits.of_b), "left")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

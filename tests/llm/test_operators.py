@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -188,6 +189,29 @@ def test_rules_follow_their_stratum(spark):
     assert all(kept[i] for i in range(1000, 1300))  # what is odd in one source is usual in another
 
 
+def test_one_row_more_leaves_the_limits_of_a_source(spark):
+    # made up: a small source full of symbols beside a large clean one
+    texts = [prose(i, 80) for i in range(300)] + [prose(i, 80).replace(" ", " # ") for i in range(40)]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "'en' lang", "IF(doc_id < 300, 'web', 'code') source")
+    verdicts = [{r["doc_id"]: r["kept"] for r in judge_quality(docs.where(f"doc_id < {n}")).collect()} for n in (338, 339, 340)]
+    assert all(v[i] == verdicts[0][i] for v in verdicts for i in verdicts[0])
+
+
+def test_counts_of_the_quality_rules_match_plain_python(spark):
+    # made-up texts with repeated lines, windows and symbols
+    texts = odd_texts()[:10] + [f"{prose(4, 9)}\n{prose(4, 9)}\n\n a#b $ {prose(5, 12)} %", " ".join(["again"] * 30), "a b c d e f g h a b c d e f g h"]
+    for r in judge_quality(documents(spark, texts)).collect():
+        text = texts[r["doc_id"]] or ""
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        seen = Counter(windows)
+        repeated = {i + j for i, w in enumerate(windows) if seen[w] > 1 for j in range(8)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert r["base_failed"] == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+
+
 def test_classifier_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
@@ -215,6 +239,14 @@ def test_neighbours_against_brute_force(spark):
     assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == 50] == [700, 701, 702, 703, 704]
 
 
+@pytest.mark.parametrize("size", [0, 1, 4, 8])
+def test_few_vectors_are_all_found(spark, size):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(size, 64)))]
+    found = Counter(r["query_id"] for r in nearest_neighbours(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 2 = 0").collect())
+    assert all(found[i] == min(5, size - 1) for i in range(0, size, 2))
+
+
 def test_segmentations_are_distinct_and_decode(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = documents(spark, odd_texts())
