@@ -128,8 +128,8 @@ def revolving_features(statements: DataFrame, dpd: float = 30) -> DataFrame:
     }).withColumn("util_trend", F.col("util_3m_avg") - F.col("util_6m_avg"))
 
 
-def revolving_alert_flags(statements: DataFrame, rule: RevolvingRule = RevolvingRule()) -> DataFrame:
-    """Complete revolving statements with their features and alert flag.
+def revolving_alert_flags(statements: DataFrame, rule: RevolvingRule = RevolvingRule(), carry: tuple[str, ...] = ()) -> DataFrame:
+    """Complete revolving statements with their features, alert flag and the columns named in ``carry``.
 
     The label stays optional: unlabelled recent months are the ones a
     watchlist needs, so only the features must be complete.
@@ -137,7 +137,7 @@ def revolving_alert_flags(statements: DataFrame, rule: RevolvingRule = Revolving
     df = revolving_features(statements, rule.dpd).dropna(subset=REVOLVING_FEATURES)
     return df.withColumn("alert", rule.alert()).select(
         "statement_id", "account_id", "card_id", "statement_date", *REVOLVING_FEATURES,
-        "alert", "default_next_3m")
+        "alert", "default_next_3m", *carry)
 
 
 def fixed_term_features(loan_months: DataFrame, dpd: float = 30) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import clip_prob, finite
 from loanlens.operators import binning, calibration, ranking
 from loanlens.operators.cumulative import attach_row
 from loanlens.session import materialized, run_dir
@@ -161,3 +162,27 @@ def takeup_recalibration(spark: SparkSession, base_dir: str, out_dir: str | None
     """Take-up calibration per APR range before and after each adjustment mode."""
     paths = run_takeup_recalibration(spark, base_dir, out_dir or run_dir(spark, "takeup_recalibration"))
     return spark.read.parquet(paths["report"])
+
+
+def takeup_out_of_time(spark: SparkSession, base_dir: str, out_dir: str | None = None, cut: str = "2024-01-01", threshold: float = 0.5) -> DataFrame:
+    """Whether take-up recalibrated on offers before ``cut`` holds for those from then on, per APR range.
+
+    Writes the fitted shifts to ``out_dir/params`` and every later offer with its adjusted probability and 0/1 flag to
+    ``out_dir/decided``. Outcomes from the cut on serve only to judge.
+    """
+    out_dir = out_dir or run_dir(spark, "takeup_out_of_time")
+    rs = ranges(spark, base_dir)
+    df = offers(spark, base_dir).withColumns({c: finite(c) for c in ("apr", "p_hat", "take_up")})
+    early = F.col("offered_at") < F.lit(cut).cast("timestamp_ntz")
+    params = materialized(calibration.fit(spark, df.filter(early), rs, "logit_shift", "apr", "p_hat", "take_up"), out_dir, "params")
+    later = calibration.apply(df.filter(~early), params, rs, "logit_shift", "apr", "p_hat")
+    decided = materialized(later.select("offer_id", "range_name", clip_prob("p_hat").alias("p_hat"), "p_adj", "take_up",
+                                        F.when(F.col("p_adj") >= threshold, 1).otherwise(0).alias("y_adj")), out_dir, "decided")
+    known = F.col("take_up").isNotNull()
+    mean = lambda x: F.avg(F.when(known, x))
+    error = lambda p: mean(F.pow(F.col(p) - F.col("take_up"), 2))
+    return decided.groupBy("range_name").agg(
+        F.count("*").alias("n"), F.count("take_up").alias("n_labelled"), F.avg("take_up").alias("take_up_rate"),
+        mean(F.col("p_hat")).alias("mean_before"), mean(F.col("p_adj")).alias("mean_after"), error("p_hat").alias("brier_before"),
+        error("p_adj").alias("brier_after"), F.count_if(F.col("y_adj") == 1).alias("n_flagged"),
+        F.avg(F.when(F.col("y_adj") == 1, F.col("take_up"))).alias("flagged_take_up_rate"))

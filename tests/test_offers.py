@@ -24,6 +24,7 @@ ORACLE_JOBS = {
     "auc_by_bin": oj.auc_by_bin,
     "recalibrate_mean_scale": oj.recalibrate_mean_scale,
     "recalibrate_logit_shift": oj.recalibrate_logit_shift,
+    "takeup_out_of_time": oj.takeup_out_of_time,
 }
 
 
@@ -121,3 +122,19 @@ def test_recalibrations_keep_their_parameters_and_all_adjusted_offers(spark, sf0
         params, adjusted = (spark.read.parquet(str(folder / t)) for t in ("params", "adjusted"))
         assert params.filter(F.col(name).isNotNull()).count() == params.count() > 0
         assert adjusted.count() == oj.offers(spark, sf0001).count() and adjusted.filter("p_adj IS NULL AND p_hat IS NOT NULL").count() == 0
+
+
+def test_later_outcomes_never_change_the_adjustment(spark, sf0001, tmp_path):
+    # the same offers, once with all outcomes from the cut on turned round
+    turned = tmp_path / "turned"
+    later = F.col("offered_at") >= F.lit("2024-01-01").cast("timestamp_ntz")
+    oj.offers(spark, sf0001).withColumn("take_up", F.when(later, 1 - F.col("take_up")).otherwise(F.col("take_up"))).write.parquet(f"{turned}/offers.parquet")
+    spark.read.parquet(f"{sf0001}/apr_ranges.parquet").write.parquet(f"{turned}/apr_ranges.parquet")
+    reports = {}
+    for name, folder in (("given", sf0001), ("turned", str(turned))):
+        reports[name] = {r["range_name"]: r for r in oj.takeup_out_of_time(spark, folder, str(tmp_path / name)).collect()}
+    decided = [{r["offer_id"]: (r["p_adj"], r["y_adj"]) for r in spark.read.parquet(str(tmp_path / name / "decided")).collect()} for name in reports]
+    assert decided[0] == decided[1] and len(decided[0]) == sum(r["n"] for r in reports["given"].values()) > 0
+    assert sum(flag for _, flag in decided[0].values()) == sum(r["n_flagged"] for r in reports["given"].values())
+    for name, r in reports["given"].items():
+        assert r["n_labelled"] <= r["n"] and (r["take_up_rate"] is None or close(r["take_up_rate"], 1 - reports["turned"][name]["take_up_rate"]))
