@@ -90,3 +90,13 @@ def test_alerts_month_by_month_equal_one_run_and_read_only_touched_cards(spark,
     assert rows_of(job.flags()) == rows_of(expected)
     assert rows_of(job.monitor()) == rows_of(ew.revolving_monitor(expected))
     assert {r["statement_id"] for r in job.flags().collect() if r["alert"]} >= {106, 208}
+
+
+def test_many_small_merges_write_in_proportion_to_their_rows(spark, tmp_path, monkeypatch):
+    store = ingest.CuratedStore(spark, str(tmp_path), ingest.statement_feed(), n_buckets=1)
+    written, original = [], store.table._write
+    monkeypatch.setattr(store.table, "_write", lambda rows, n: written.append(rows.count()) or original(rows, n))
+    for i in range(12):
+        store.merge(_frame(spark, [_statement(100 * i + j) for j in range(100)] + [_statement(0, version=i + 2)]))
+    assert sum(written) <= 4 * 12 * 101  # rewriting everything each time takes 7800
+    assert _balances(store) == [(0, 1300.0)] + [(100 * i + j, 100.0) for i in range(12) for j in range(100) if i or j]
