@@ -161,6 +161,24 @@ def test_lines_with_one_changed_letter_are_found(spark):
     assert sum(r["n_removed"] for r in line_report(docs).collect()) >= 1490
 
 
+def test_lines_of_few_words_in_new_order_are_found(spark):
+    # made-up answers to a long form: the same few words in ever new order have the same shingles
+    r = random.Random(10)
+    lines = [" ".join(r.choices(words, k=150)) for words in (["yes", "no", "maybe"], ["red", "green", "blue", "white"]) for _ in range(40)]
+    removed = {r["doc_id"] for r in line_report(documents(spark, lines)).collect() if r["n_removed"]}
+    assert removed == {i for i, first in enumerate(line_groups(lines)) if first != i}
+    assert len(removed) == 76
+
+
+def test_unrelated_lines_of_one_language_do_not_meet(spark):
+    # made-up lines of one small set of syllables: any two have many shingles in common, but no long run
+    r = random.Random(11)
+    syllables = ["".join(r.choices("aeiourstn", k=2)) for _ in range(12)]
+    lines = ["".join(r.choices(syllables, k=400)) for _ in range(400)]
+    banded = line_dedup._signatures(documents(spark, lines)).selectExpr("line_key", "explode(bands) band")
+    assert banded.groupBy("band").count().where("count > 1").count() <= 40
+
+
 def test_mix_hits_its_targets(spark):
     docs = documents(spark, [prose(i, 20 + i % 50) for i in range(900)], ("a", "b", "b", "b", "b", "c", None))
     rows, again = mix_table(docs).collect(), mix_table(docs.repartition(7)).collect()
