@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 
 from loanlens.operators import modeling
+from loanlens.operators.forests import ForestClassifier
 from loanlens.operators.modeling import BoostParams, ForestParams
 from tests.conftest import close
 
@@ -49,3 +50,16 @@ def test_forest_candidates_are_scored_with_half_the_fits(loans, monkeypatch):
         direct = [_auc(modeling.forest(candidate).fit(rows.filter(f"cv_fold != {k}")), rows.filter(f"cv_fold = {k}")) for k in range(3)]
         same_trees = candidate.num_trees == 12
         assert close(mean_auc, sum(direct) / 3, rel=1e-9 if same_trees else 0.03)
+
+
+def test_forests_of_all_depths_grow_each_tree_once(loans, monkeypatch):
+    candidates = [ForestParams(n, depth, 1, "none") for n, depth in ((8, 2), (8, 5), (4, 5))]
+    grown = []
+    whole = ForestClassifier._grown
+    monkeypatch.setattr(ForestClassifier, "_grown", lambda self, *args: grown.append(self) or whole(self, *args))
+    found = {c: auc for c, auc, _ in modeling.cross_validate(loans, ["x", "z"], modeling.forest, candidates)}
+    assert len(grown) == 3  # one per fold
+    rows = VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(loans)
+    for candidate in candidates[:2]:
+        direct = [_auc(modeling.forest(candidate).fit(rows.filter(f"cv_fold != {k}")), rows.filter(f"cv_fold = {k}")) for k in range(3)]
+        assert close(found[candidate], sum(direct) / 3)
