@@ -296,3 +296,17 @@ def test_trust_reaches_hosts_over_links(spark):
     longest = {r["page_id"]: (r["host"], r["path"], r["rule"]) for r in judge_urls(frame(pages), rules).collect()}
     assert longest[2] == ("x.net", "/es/1", "x.net/es/1") and longest[4] == ("www.good.org", "/a", None) and longest[7] == ("", "", None)
     assert judge_urls(frame(pages).limit(0), rules).count() == 0
+
+
+def test_long_lines_that_are_just_not_similar_enough_are_told_apart_by_their_parity(spark):
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choices("abcdefghij", k=6))
+    first = [word() for _ in range(90)]
+    docs = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(word() if i % 6 == 0 else w for i, w in enumerate(first))),
+                                  (3, " ".join([*first[:-2], word(), word()]))], "doc_id long, text string")
+    texts = line_dedup._wide_parity(line_dedup._texts(docs, line_dedup._lines(docs).select("line_key"))).join(
+        line_dedup._lines(docs).select("line_key", "doc_id"), "line_key")
+    pairs = line_dedup._side(texts, "a", "doc_id", "n", "parity", "shingles").crossJoin(line_dedup._side(texts, "b", "doc_id", "n", "parity", "shingles"))
+    found = pairs.where("doc_id_a = 1 AND doc_id_b > 1").select("doc_id_b", line_dedup._can_be_similar(0.8), line_dedup._can_be_similar(0.8, line_dedup.WIDE_PARITY),
+                                                                line_dedup._similar(0.8))
+    assert sorted(map(tuple, found.collect())) == [(2, True, False, False), (3, True, True, True)]
