@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.sources import ingest, tables
 from loanlens.streaming.jobs import RevolvingAlertStream
@@ -51,6 +53,30 @@ def test_merges_keep_the_bucket_count_when_settings_change(spark, tmp_path):
     assert _balances(store) == sorted([(i, 100.0) for i in range(40) if i % 3] + [(i, 200.0) for i in range(0, 60, 3)])
 
 
+def test_latest_versions_lie_by_bucket_after_one_shuffle(spark, tmp_path):
+    store = ingest.CuratedStore(spark, str(tmp_path), ingest.statement_feed())
+    rows = store.table.by_bucket(ingest.curate(_frame(spark, [_statement(i % 50, version=1 + i // 50) for i in range(200)]), store.feed), store.table.n_buckets)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = [tuple(r) for r in rows.select("_bucket_no", F.spark_partition_id(), "statement_id", "balance").collect()]
+    assert len({r[0] for r in found}) == len({r[:2] for r in found}) > 1  # each bucket is in one task
+    assert sorted(r[2:] for r in found) == [(i, 400.0) for i in range(50)]
+
+
+def test_tables_of_earlier_releases_keep_their_buckets(spark, tmp_path):
+    store = ingest.CuratedStore(spark, str(tmp_path), ingest.statement_feed(), n_buckets=5)
+    store.table._wanted_hash = "xxhash64"
+    store.merge(_frame(spark, [_statement(i) for i in range(30)]))
+    manifest = tmp_path / "manifests" / "000000001.json"
+    (tmp_path / "manifests" / ".000000001.json.crc").unlink(missing_ok=True)
+    manifest.write_text(json.dumps({k: v for k, v in json.loads(manifest.read_text()).items() if k != "hashed_by"}))
+    later = ingest.CuratedStore(spark, str(tmp_path), ingest.statement_feed())
+    batch = _frame(spark, [_statement(i, version=2) for i in range(0, 40, 2)])
+    assert later.merge(batch) == later.table.buckets_of(batch)
+    assert rows_of(later.table.read([3]).select("statement_id").distinct()) == rows_of(
+        spark.range(40).where("pmod(xxhash64(id), 5) = 3 and (id < 30 or id % 2 = 0)"))
+    assert _balances(later) == sorted([(i, 100.0) for i in range(1, 30, 2)] + [(i, 200.0) for i in range(0, 40, 2)])
+
+
 def test_a_stop_before_publishing_keeps_the_old_state(spark, tmp_path, monkeypatch):
     store = ingest.CuratedStore(spark, str(tmp_path), ingest.statement_feed(), n_buckets=3)
     store.merge(_frame(spark, [_statement(i) for i in range(9)]))
