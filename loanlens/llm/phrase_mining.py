@@ -2,7 +2,7 @@
 
 Only phrases whose words, and whose shorter phrases, are frequent can be frequent. So the corpus is rewritten once as numbers of frequent words.
 Then phrases grow word by word: a trie of the frequent phrases finds, in the corpus, every phrase one word longer that
-may still be frequent, and a trie of those counts them. A trie is a double array over the bytes of word numbers; all places of a text move through it
+may still be frequent. Most of those are rare; a trie of the others counts them. A trie is a double array over the bytes of word numbers; all places of a text move through it
 together. Pairs, which no shorter phrase rules out, are counted by a shuffle, and so are longer phrases if there are too many for a broadcast.
 """
 
@@ -223,8 +223,8 @@ def _by_trie(encoded: DataFrame, candidates: np.ndarray) -> DataFrame:
     return encoded.mapInArrow(counted, "phrase array<int>, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
 
 
-def _one_longer(encoded: DataFrame, phrases: np.ndarray) -> np.ndarray | None:
-    """Phrases of the corpus that begin and end with one of ``phrases``, one word shorter; None if there are too many."""
+def _one_longer(encoded: DataFrame, phrases: np.ndarray, min_count: int) -> np.ndarray | None:
+    """Phrases that begin and end with one of ``phrases``, one word shorter, and come ``min_count`` times in the corpus; None if there are too many."""
     shared = encoded.sparkSession.sparkContext.broadcast(PhraseTrie(phrases))
 
     def rows_of(ids: np.ndarray) -> np.ndarray:
@@ -232,7 +232,7 @@ def _one_longer(encoded: DataFrame, phrases: np.ndarray) -> np.ndarray | None:
         follows = np.flatnonzero(at[1:] == at[:-1] + 1)
         return np.stack([number[follows], number[follows + 1]], 1)
 
-    found = cut_lineage(_summed(encoded, 2, rows_of).select("w1", "w2"))
+    found = cut_lineage(_summed(encoded, 2, rows_of).where(F.col("n") >= min_count).select("w1", "w2"))
     if found.count() > MOST_PHRASES:
         return None
     pairs = np.stack([c.to_numpy() for c in found.toArrow().columns], 1)
@@ -250,7 +250,7 @@ def frequent_phrases(encoded: DataFrame, min_count: int, max_words: int) -> Data
         candidates = None
         if found and found[-1].count() <= MOST_PHRASES:
             shorter = found[-1].select("phrase").toArrow()["phrase"].combine_chunks().flatten().to_numpy().reshape(-1, k - 1)
-            candidates = _one_longer(encoded, _in_order(shorter)) if len(shorter) else np.zeros((0, k), np.int32)
+            candidates = _one_longer(encoded, _in_order(shorter), min_count) if len(shorter) else np.zeros((0, k), np.int32)
         if candidates is not None and not len(candidates):
             break
         counted = _by_shuffle(encoded, k) if candidates is None else _by_trie(encoded, candidates)

@@ -59,6 +59,18 @@ def test_phrases_match_plain_counts_with_and_without_broadcasts(spark, monkeypat
     assert max(len(r[2].split()) for r in expected) == 5
 
 
+def test_rare_longer_phrases_are_not_counted_by_a_shuffle(spark, monkeypatch):
+    """All pairs of six made-up words are frequent, most of the longer phrases are not."""
+    shuffled, original = [], phrase_mining._by_shuffle
+    monkeypatch.setattr(phrase_mining, "_by_shuffle", lambda encoded, k: shuffled.append(k) or original(encoded, k))
+    monkeypatch.setattr(phrase_mining, "MOST_PHRASES", 50)
+    pick = random.Random(2)
+    rows = [(i, "en", " ".join(pick.choices("uvwxyz", k=50) + ["x y z w"]), 1) for i in range(50)]
+    got = mine_phrases(spark.createDataFrame(rows, SCHEMA), min_count=30, top=100)
+    assert sorted(map(tuple, got.collect())) == [r for r in _phrases(rows, 30, 5) if r[1] <= 100]
+    assert shuffled == [2]
+
+
 def test_no_phrases_without_documents_or_frequent_words(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mine_phrases(spark.createDataFrame([(1, "en", "a b a b", 1)], SCHEMA)).count() == 0
